@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.plans import cleaning, lookups
+from transitlake.plans import calendar, calls, cleaning, lookups
 from transitlake.plans.cleaning import clean_table, rejected_rows
 from transitlake.plans.feed import Feed
 from transitlake.plans.specs import FEED_TABLES, SPECS
@@ -211,3 +211,132 @@ def routes_of_agency(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def transfers_from_stop(spark: SparkSession, feed_dir: str) -> DataFrame:
     return lookups.transfers_from_stop(_clean(spark, feed_dir).transfers, DEFAULT_STOP)
+
+
+# --- call analytics -----------------------------------------------------------
+
+DEFAULT_DATE = "2027-03-15"
+
+
+def segment_run_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return calls.segment_run_times(_clean(spark, feed_dir).stop_times)
+
+
+def hop_time_outliers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return calls.hop_time_outliers(_clean(spark, feed_dir).stop_times)
+
+
+def dwell_time_stats(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return calls.dwell_time_stats(_clean(spark, feed_dir).stop_times)
+
+
+def approx_dwell_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return calls.approx_dwell_quantiles(_clean(spark, feed_dir).stop_times)
+
+
+def approx_distinct_trips_per_stop(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return calls.approx_distinct_trips_per_stop(_clean(spark, feed_dir).stop_times)
+
+
+def approx_heavy_hitter_stops(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return calls.approx_heavy_hitter_stops(_clean(spark, feed_dir).stop_times)
+
+
+def busiest_stops_top_k(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return calls.busiest_stops_top_k(feed.stop_times, feed.stops, 20)
+
+
+def trip_durations(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return calls.trip_durations(_clean(spark, feed_dir).stop_times)
+
+
+def timetable_order_violations(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return calls.timetable_order_violations(_clean(spark, feed_dir).stop_times)
+
+
+def fill_missing_call_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return calls.fill_missing_call_times(_clean(spark, feed_dir).stop_times)
+
+
+def stop_routes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return calls.stop_routes(feed.stop_times, feed.trips)
+
+
+def station_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return calls.station_rollup(feed.stop_times, feed.stops)
+
+
+def unserved_stops(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return calls.unserved_stops(feed.stops, feed.stop_times)
+
+
+def trip_stop_patterns(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return calls.trip_stop_patterns(feed.trips, feed.stop_times)
+
+
+def translated_stop_names(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return calls.translated_stop_names(feed.stops, feed.translations)
+
+
+# --- calendars ----------------------------------------------------------------
+
+def _dates(feed: Feed) -> DataFrame:
+    return calendar.service_dates(feed.calendar, feed.calendar_dates)
+
+
+def service_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return _dates(_clean(spark, feed_dir))
+
+
+def service_span(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return calendar.service_span(_dates(_clean(spark, feed_dir)))
+
+
+def trips_without_service_days(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return calendar.trips_without_service_days(feed.trips, _dates(feed))
+
+
+def daily_route_service(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return calendar.daily_route_service(feed.trips, calls.trip_durations(feed.stop_times), _dates(feed))
+
+
+def stop_daily_calls(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return calendar.stop_daily_calls(feed.stop_times, feed.trips, _dates(feed))
+
+
+def stop_departures_on_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return calendar.stop_departures_on_date(
+        feed.stop_times, feed.trips, feed.calendar, feed.calendar_dates, DEFAULT_STOP, DEFAULT_DATE)
+
+
+def stop_headways_on_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return calendar.stop_headways_on_date(
+        feed.stop_times, feed.trips, feed.calendar, feed.calendar_dates, DEFAULT_DATE)
+
+
+def timetable_on_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return calendar.timetable_on_date(
+        feed.stop_times, feed.trips, feed.calendar, feed.calendar_dates, feed.stop_time_overrides, DEFAULT_DATE)
+
+
+def transfer_connections_on_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return calendar.transfer_connections_on_date(
+        feed.transfers, feed.stop_times, feed.trips, feed.calendar, feed.calendar_dates, DEFAULT_DATE)
+
+
+def vehicle_block_chains(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return calendar.vehicle_block_chains(feed.trips, calls.trip_durations(feed.stop_times))

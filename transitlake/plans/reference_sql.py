@@ -53,4 +53,8 @@ def reference_sql(name: str) -> str:
     bodies = _bodies()
     ctes = [f"{n} AS (\n{_strip_comments(bodies[n]).strip()}\n)" for n in order[:-1]]
     main = _strip_comments(bodies[name]).strip()
-    return ("WITH " + ",\n".join(ctes) + "\n" + main) if ctes else main
+    if not ctes:
+        return main
+    if re.match(r"(?i)^with\s", main):
+        return "WITH " + ",\n".join(ctes) + ",\n" + main[4:].lstrip()
+    return "WITH " + ",\n".join(ctes) + "\n" + main
