@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.plans import calendar, calls, cleaning, lookups
+from transitlake.plans import calendar, calls, cleaning, lookups, network, quality, refresh, routing
+from transitlake.sources import archives, collections, feed_csv
 from transitlake.plans.cleaning import clean_table, rejected_rows
 from transitlake.plans.feed import Feed
 from transitlake.plans.specs import FEED_TABLES, SPECS
@@ -340,3 +341,108 @@ def transfer_connections_on_date(spark: SparkSession, feed_dir: str) -> DataFram
 def vehicle_block_chains(spark: SparkSession, feed_dir: str) -> DataFrame:
     feed = _clean(spark, feed_dir)
     return calendar.vehicle_block_chains(feed.trips, calls.trip_durations(feed.stop_times))
+
+
+# --- quality reports ----------------------------------------------------------
+
+def document_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return quality.document_ids(_clean(spark, feed_dir))
+
+
+def contract_violations(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return quality.contract_violations(_clean(spark, feed_dir))
+
+
+def validate_feed_references(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return quality.validate_feed_references(_clean(spark, feed_dir))
+
+
+# --- archives, ingestion and publication ---------------------------------------
+
+def _archives(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{feed_dir}/feed_archives.parquet")
+
+
+def land_feed_archives(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return archives.land_feed_archives(spark, _archives(spark, feed_dir), new_run_dir(spark, "landing"))
+
+
+def ingest_feed_raw(spark: SparkSession, feed_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "ingest")
+    archives.land_feed_archives(spark, _archives(spark, feed_dir), f"{run}/landing")
+    return feed_csv.ingest_landed(spark, f"{run}/landing", f"{run}/raw", f"{run}/staging")
+
+
+def duplicate_archive_deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return archives.duplicate_archive_deliveries(_archives(spark, feed_dir))
+
+
+def refresh_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return refresh.refresh_archives(spark, _archives(spark, feed_dir), new_run_dir(spark, "refresh"))
+
+
+def read_feed_csv_inferred(spark: SparkSession, feed_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "inferred")
+    archives.land_feed_archives(spark, _archives(spark, feed_dir), f"{run}/landing")
+    return feed_csv.inferred_types(spark, f"{run}/landing")
+
+
+def publish_clean_feed(spark: SparkSession, clean_root: str, out_root: str) -> DataFrame:
+    """Publish the CLEAN tables stored under ``clean_root`` (resuming a stopped run)."""
+    return collections.publish_feed(spark, Feed.read_clean(spark, clean_root), out_root)
+
+
+def publish_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "publish")
+    clean_feed_into(spark, feed_dir, f"{run}/clean")
+    return publish_clean_feed(spark, f"{run}/clean", f"{run}/published")
+
+
+CALENDAR_DATES_DOCS = "_id string, service_id bigint, date date, exception_type int"
+
+
+def publish_calendar_dates_collection(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Publish cleaned service exceptions, one document per service and date,
+    and return the collection as read back."""
+    path = new_run_dir(spark, "publish") + "/calendar_dates"
+    clean = clean_table(_raw(spark, feed_dir, "calendar_dates"), SPECS["calendar_dates"])
+    collections.write_collection(collections.documents(clean, "calendar_dates"), path)
+    return collections.read_collection(spark, path, CALENDAR_DATES_DOCS)
+
+
+# --- network and journeys -------------------------------------------------------
+
+DEFAULT_START = 28800
+
+
+def stop_reachability_k_hops(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return network.stop_reachability_k_hops(feed.stop_times, feed.transfers, DEFAULT_STOP, 3)
+
+
+def network_components(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return network.network_components(feed.stop_times, feed.transfers)
+
+
+def stop_pagerank(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return network.stop_pagerank(_clean(spark, feed_dir).stop_times)
+
+
+def shortest_travel_times_from_stop(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return network.shortest_travel_times_from_stop(feed.stop_times, feed.transfers, DEFAULT_STOP)
+
+
+def earliest_arrival_from_stop(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return routing.earliest_arrival_from_stop(
+        feed.stop_times, feed.trips, feed.calendar, feed.calendar_dates, feed.transfers,
+        DEFAULT_STOP, DEFAULT_DATE, DEFAULT_START)
+
+
+def fewest_transfers_between_stops(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return routing.fewest_transfers_between_stops(
+        feed.stop_times, feed.trips, feed.calendar, feed.calendar_dates, feed.transfers,
+        DEFAULT_STOP, DEFAULT_DATE, DEFAULT_START)

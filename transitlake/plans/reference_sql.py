@@ -55,6 +55,8 @@ def reference_sql(name: str) -> str:
     main = _strip_comments(bodies[name]).strip()
     if not ctes:
         return main
-    if re.match(r"(?i)^with\s", main):
-        return "WITH " + ",\n".join(ctes) + ",\n" + main[4:].lstrip()
+    m = re.match(r"(?i)^with(\s+recursive)?\s", main)
+    if m:
+        head = "WITH RECURSIVE " if m.group(1) else "WITH "
+        return head + ",\n".join(ctes) + ",\n" + main[m.end():].lstrip()
     return "WITH " + ",\n".join(ctes) + "\n" + main

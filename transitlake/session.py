@@ -71,3 +71,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
+
+
+class LoopState:
+    """Materialises the state of an iterative job round by round.
+
+    Every round's state is cached (one job); every ``every`` rounds it is also
+    written as a table under the shared root and read back, which cuts the
+    lineage so a lost executor recomputes at most ``every`` rounds.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, every: int = 5):
+        self.root = new_run_dir(spark, purpose)
+        self.every = every
+        self.rounds = 0
+        self._cached: list = []
+
+    def keep(self, df):
+        self.rounds += 1
+        if self.rounds % self.every == 0:
+            path = f"{self.root}/round-{self.rounds}"
+            df.write.mode("overwrite").parquet(path)
+            out = df.sparkSession.read.parquet(path)
+            for old in self._cached:
+                old.unpersist()
+            self._cached = []
+            return out
+        df = df.persist()
+        df.count()
+        self._cached.append(df)
+        return df
