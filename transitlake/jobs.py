@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.plans import calendar, calls, cleaning, lookups, network, quality, refresh, routing
+from transitlake.plans import calendar, calls, cleaning, geo, imputation, lookups, network, quality, refresh, routing
 from transitlake.sources import archives, collections, feed_csv
+from transitlake.streaming import archives as stream_archives
+from transitlake.streaming import calls as stream_calls
 from transitlake.plans.cleaning import clean_table, rejected_rows
 from transitlake.plans.feed import Feed
 from transitlake.plans.specs import FEED_TABLES, SPECS
@@ -446,3 +448,45 @@ def fewest_transfers_between_stops(spark: SparkSession, feed_dir: str) -> DataFr
     return routing.fewest_transfers_between_stops(
         feed.stop_times, feed.trips, feed.calendar, feed.calendar_dates, feed.transfers,
         DEFAULT_STOP, DEFAULT_DATE, DEFAULT_START)
+
+
+# --- geography and learning -----------------------------------------------------
+
+def nearby_stop_pairs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return geo.nearby_stop_pairs(_clean(spark, feed_dir).stops, 300.0)
+
+
+def kmeans_stop_zones(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return geo.kmeans_stop_zones(_clean(spark, feed_dir).stops)
+
+
+def route_type_imputation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return imputation.route_type_imputation(feed.routes, feed.trips, feed.stop_times)
+
+
+# --- streams ------------------------------------------------------------------------
+
+def _stream_of(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
+    """The stored table read as a stream (the files present when it starts)."""
+    schema = spark.read.parquet(f"{feed_dir}/{table}.parquet").schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet").parquet(feed_dir)
+
+
+def stop_times_stream_clean(spark: SparkSession, feed_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "calls-stream")
+    stream_calls.run_clean_calls(_stream_of(spark, feed_dir, "stop_times"), f"{run}/out", f"{run}/checkpoint")
+    return stream_calls.current_clean_calls(spark, f"{run}/out")
+
+
+def stop_calls_per_hour_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "hourly-stream")
+    stream_calls.run_hourly_counts(_stream_of(spark, feed_dir, "stop_times"), f"{run}/out", f"{run}/checkpoint")
+    return stream_calls.current_hourly_counts(spark, f"{run}/out")
+
+
+def ingest_archives_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "archive-stream")
+    stream_archives.run_archive_ingest(
+        _stream_of(spark, feed_dir, "feed_archives"), f"{run}/out", f"{run}/checkpoint")
+    return stream_archives.archive_ingest_report(spark, f"{run}/out")

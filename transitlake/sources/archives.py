@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.plans.specs import FEED_TABLES
+from transitlake.sources.tables import path_exists
 
 # The functions below run on executors; ship them by value so executors do
 # not need this package installed.
@@ -87,20 +88,22 @@ def land_archives(archives: DataFrame, dest: str) -> DataFrame:
     return archives.select("archive_id", "content").mapInPandas(_land_partition(dest), LANDED_SCHEMA)
 
 
-def land_feed_archives(spark: SparkSession, archives: DataFrame, dest: str) -> DataFrame:
+def land_feed_archives(spark: SparkSession, archives: DataFrame, dest: str, batch: int = 0) -> DataFrame:
     """Land every archive under ``dest`` and return the landed members.
 
-    The landing runs exactly once: its report is stored as ``<dest>/_landed``
-    (a folder Spark's listing skips) and read back.
+    The landing runs exactly once: its report is stored under
+    ``<dest>/_landed/batch=<batch>`` (a folder Spark's listing of members
+    skips) and read back. Landing the same batch again replaces its report.
     """
-    report = f"{dest}/_landed"
+    report = f"{dest}/_landed/batch={batch}"
     land_archives(archives, dest).write.mode("overwrite").parquet(report)
     return spark.read.parquet(report).filter(F.col("member").isNotNull())
 
 
-def readable_archives(spark: SparkSession, dest: str) -> DataFrame:
+def readable_archives(spark: SparkSession, dest: str, archive_ids: list[int] | None = None) -> DataFrame:
     """Ids of the archives that were readable when landed under ``dest``."""
-    return spark.read.parquet(f"{dest}/_landed").select("archive_id").distinct()
+    ids = spark.read.parquet(f"{dest}/_landed").select("archive_id").distinct()
+    return ids if archive_ids is None else ids.filter(F.col("archive_id").isin(*archive_ids))
 
 
 def _parse_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,12 +126,21 @@ def _parse_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def landed_feed_files(spark: SparkSession, dest: str) -> DataFrame:
+def landed_feed_files(spark: SparkSession, dest: str, archive_ids: list[int] | None = None) -> DataFrame:
     """The landed files of the eleven feed tables: ``(archive_id, table_name, path, content)``.
 
     Member names match a feed table ignoring case (``STOPS.TXT`` is stops).
+    With ``archive_ids`` only those archives' folders are listed.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(dest)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if archive_ids is None:
+        files = reader.load(dest)
+    else:
+        folders = [f"{dest}/{int(a)}" for a in archive_ids]
+        folders = [f for f in folders if path_exists(spark, f)]
+        if not folders:
+            return spark.createDataFrame([], "archive_id bigint, table_name string, path string, content binary")
+        files = reader.load(folders)
     name = F.element_at(F.split("path", "/"), -1)
     folder = F.element_at(F.split("path", "/"), -2)
     table = F.regexp_extract(F.lower(name), r"^(.*)\.txt$", 1)
