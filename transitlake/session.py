@@ -76,28 +76,35 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 class LoopState:
     """Materialises the state of an iterative job round by round.
 
-    Every round's state is cached (one job); every ``every`` rounds it is also
-    written as a table under the shared root and read back, which cuts the
-    lineage so a lost executor recomputes at most ``every`` rounds.
+    Each round's state is written as a table under the shared root and read
+    back. That cuts the lineage every round, so plans stay small, a lost
+    executor recomputes at most one round, and nothing depends on cached
+    blocks (releasing a cached plan makes Spark rebuild every cached plan
+    derived from it, which in a loop means recomputing the whole chain).
     """
 
-    def __init__(self, spark: SparkSession, purpose: str, every: int = 5):
+    def __init__(self, spark: SparkSession, purpose: str):
         self.root = new_run_dir(spark, purpose)
-        self.every = every
         self.rounds = 0
-        self._cached: list = []
 
-    def keep(self, df):
+    def keep(self, df, metric=None, columns=None):
+        """Write one round's state and read it back.
+
+        ``metric`` is an aggregate expression (for example the number of rows
+        that changed) evaluated by an observation on the write itself, so the
+        round costs one job; ``columns`` limits what is stored. Returns the
+        stored state, and the metric's value when one was given.
+        """
+        from pyspark.sql import Observation
+
         self.rounds += 1
-        if self.rounds % self.every == 0:
-            path = f"{self.root}/round-{self.rounds}"
-            df.write.mode("overwrite").parquet(path)
-            out = df.sparkSession.read.parquet(path)
-            for old in self._cached:
-                old.unpersist()
-            self._cached = []
-            return out
-        df = df.persist()
-        df.count()
-        self._cached.append(df)
-        return df
+        path = f"{self.root}/round-{self.rounds}"
+        obs = None
+        if metric is not None:
+            obs = Observation(f"round-{self.rounds}")
+            df = df.observe(obs, metric.alias("m"))
+        if columns is not None:
+            df = df.select(*columns)
+        df.write.mode("overwrite").parquet(path)
+        out = df.sparkSession.read.parquet(path)
+        return out if obs is None else (out, obs.get["m"])
