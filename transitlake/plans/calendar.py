@@ -239,7 +239,7 @@ def transfer_connections_on_date(transfers: DataFrame, stop_times: DataFrame, tr
     dep = dep.join(run_next, key + ["__run"], "inner")
 
     # One ordered stream per transfer: an arrival at ready time t sorts before
-    # departures at t, so the first departure at or after it follows it.
+    # departures at t, so departures at t count as at or after it.
     a_ev = arr.select(
         *key, (F.col("arr_seconds") + F.col("mtt")).alias("t"), F.lit(0).alias("kind"), F.lit(None).cast("string").alias("tie"),
         "arr_trip_id", "arr_stop_sequence", "arr_seconds",
@@ -251,8 +251,14 @@ def transfer_connections_on_date(transfers: DataFrame, stop_times: DataFrame, tr
         F.lit(None).cast("bigint").alias("arr_seconds"),
         F.struct("dep_seconds", "dep_trip_id", F.col("__next_run_first").alias("next")).alias("dep"),
     )
-    w_ev = Window.partitionBy(*key).orderBy("t", "kind", "tie").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    ev = a_ev.unionByName(d_ev).withColumn("__first_dep", F.first("dep", ignorenulls=True).over(w_ev))
+    # Walk the stream backwards: the first departure at or after an arrival is
+    # the last departure seen before it in descending order. A frame growing
+    # from the start is evaluated incrementally (linear per transfer), where a
+    # frame running to the end would be recomputed for every row.
+    w_ev = Window.partitionBy(*key).orderBy(
+        F.col("t").desc(), F.col("kind").desc(), F.col("tie").desc_nulls_last()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ev = a_ev.unionByName(d_ev).withColumn("__first_dep", F.last("dep", ignorenulls=True).over(w_ev))
     matched = ev.filter(F.col("kind") == 0).withColumn(
         "__pick",
         F.when(F.col("__first_dep.dep_trip_id") != F.col("arr_trip_id"),
