@@ -308,12 +308,13 @@ def trips_without_service_days(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def daily_route_service(spark: SparkSession, feed_dir: str) -> DataFrame:
     feed = _clean(spark, feed_dir)
-    return calendar.daily_route_service(feed.trips, calls.trip_durations(feed.stop_times), _dates(feed))
+    return calendar.daily_route_service(
+        feed.trips, calls.trip_durations(feed.stop_times), feed.calendar, feed.calendar_dates)
 
 
 def stop_daily_calls(spark: SparkSession, feed_dir: str) -> DataFrame:
     feed = _clean(spark, feed_dir)
-    return calendar.stop_daily_calls(feed.stop_times, feed.trips, _dates(feed))
+    return calendar.stop_daily_calls(feed.stop_times, feed.trips, feed.calendar, feed.calendar_dates)
 
 
 def stop_departures_on_date(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -76,40 +76,100 @@ def trips_without_service_days(trips: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def daily_route_service(trips: DataFrame, durations: DataFrame, dates: DataFrame) -> DataFrame:
+def spread_over_service_dates(per_service: DataFrame, keys: list[str], values: list[str],
+                              calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+    """Sum per-service values over the dates each service runs, per key and date.
+
+    Equivalent to joining ``per_service`` with every (service, date) of
+    ``service_dates`` and summing per (keys, date), but without materialising
+    that join, whose size is pairs times running days. The weekly pattern is
+    handled as a difference array: each service's range adds its values at
+    the range start and subtracts them after its end, per key and weekday; a
+    running sum gives constant segments, and only segments with a non-zero
+    sum are expanded into their dates (one row per output row). One-day
+    exceptions then add or subtract the values on their dates, as far as they
+    change whether the service runs.
+    """
+    flags = F.array(*[F.struct(F.lit(i + 1).alias("dow"), F.col(c).alias("flag")) for i, c in enumerate(WEEKDAY_FLAGS)])
+    weekly = calendar.select("service_id", "start_date", "end_date", F.explode(flags).alias("w")).filter(
+        F.col("w.flag") == 1
+    ).select("service_id", "start_date", "end_date", F.col("w.dow").alias("dow"))
+    joined = per_service.join(weekly, "service_id")
+    events = joined.select(*keys, "dow", F.col("start_date").alias("d"), *[F.col(v) for v in values]).unionByName(
+        joined.select(*keys, "dow", F.date_add("end_date", 1).alias("d"), *[-F.col(v) for v in values]).toDF(
+            *keys, "dow", "d", *values)
+    )
+    steps = events.groupBy(*keys, "dow", "d").agg(*[F.sum(v).alias(v) for v in values])
+    w = Window.partitionBy(*keys, "dow").orderBy("d")
+    running = steps.select(
+        *keys, "dow", "d", F.lead("d").over(w).alias("next"),
+        *[F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(v) for v in values],
+    )
+    nonzero = F.lit(False)
+    for v in values:
+        nonzero = nonzero | (F.col(v) != 0)
+    running = running.filter(F.col("next").isNotNull() & nonzero)
+    # First date on or after d that falls on the segment's weekday.
+    first = F.date_add("d", F.pmod(F.col("dow") - F.dayofweek("d"), F.lit(7)))
+    last = F.date_sub("next", 1)
+    dates = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))).otherwise(
+        F.array().cast("array<date>")
+    )
+    pattern = running.select(*keys, F.explode(dates).alias("date"), *values)
+
+    exc = calendar_dates.groupBy("service_id", "date").agg(
+        F.max(F.col("exception_type") == 1).alias("added"), F.max(F.col("exception_type") == 2).alias("removed")
+    )
+    on_pattern = F.coalesce(
+        (F.col("date") >= F.col("start_date")) & (F.col("date") <= F.col("end_date")) & (_weekday_flag("date") == 1),
+        F.lit(False),
+    )
+    delta = (
+        exc.join(calendar, "service_id", "left")
+        .select("service_id", "date",
+                ((~F.col("removed") & (on_pattern | F.col("added"))).cast("int") - on_pattern.cast("int")).alias("delta"))
+        .filter(F.col("delta") != 0)
+    )
+    adjust = per_service.join(delta, "service_id").select(
+        *keys, "date", *[(F.col(v) * F.col("delta")).alias(v) for v in values]
+    )
+    return pattern.unionByName(adjust).groupBy(*keys, "date").agg(*[F.sum(v).alias(v) for v in values])
+
+
+def daily_route_service(trips: DataFrame, durations: DataFrame, calendar: DataFrame,
+                        calendar_dates: DataFrame) -> DataFrame:
     """Per route and date: running trips and their total running seconds.
 
-    Trips are first summed per (route, service), so the join to dates carries
-    one row per route and service instead of one per trip.
+    Trips are first summed per (route, service); the sums are then spread
+    over the services' running dates without a pairs-times-days join.
     """
     per_service = (
         trips.select("trip_id", "route_id", "service_id")
         .join(durations.select("trip_id", "duration_seconds"), "trip_id", "left")
         .groupBy("route_id", "service_id")
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum("duration_seconds").alias("secs"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.coalesce(F.sum("duration_seconds"), F.lit(0)).alias("secs"))
     )
-    return (
-        per_service.join(dates, "service_id", "inner")
-        .groupBy("route_id", "date")
-        .agg(F.sum("trips").alias("trips"), F.coalesce(F.sum("secs"), F.lit(0)).cast("bigint").alias("service_seconds"))
+    spread = spread_over_service_dates(per_service, ["route_id"], ["trips", "secs"], calendar, calendar_dates)
+    return spread.filter(F.col("trips") > 0).select(
+        "route_id", "date", F.col("trips").cast("bigint").alias("trips"),
+        F.col("secs").cast("bigint").alias("service_seconds"),
     )
 
 
-def stop_daily_calls(stop_times: DataFrame, trips: DataFrame, dates: DataFrame) -> DataFrame:
+def stop_daily_calls(stop_times: DataFrame, trips: DataFrame, calendar: DataFrame,
+                     calendar_dates: DataFrame) -> DataFrame:
     """Per stop and date: calls of trips that run that day.
 
-    Calls are first counted per (stop, service); only that reduced table is
-    joined to the service dates.
+    Calls are first counted per (stop, service); the counts are then spread
+    over the services' running dates without a pairs-times-days join.
     """
     per_service = (
         stop_times.groupBy("trip_id", "stop_id").agg(F.count(F.lit(1)).alias("n"))
         .join(trips.select("trip_id", "service_id"), "trip_id", "inner")
         .groupBy("stop_id", "service_id").agg(F.sum("n").alias("n"))
     )
-    return (
-        per_service.join(dates, "service_id", "inner")
-        .groupBy("stop_id", "date").agg(F.sum("n").alias("calls"))
-    )
+    spread = spread_over_service_dates(per_service, ["stop_id"], ["n"], calendar, calendar_dates)
+    return spread.filter(F.col("n") > 0).select("stop_id", "date", F.col("n").cast("bigint").alias("calls"))
 
 
 def running_calls(stop_times: DataFrame, trips: DataFrame, calendar: DataFrame,
