@@ -9,6 +9,8 @@ defaults documented on the library functions they call.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,12 +104,18 @@ def clean_stop_time_overrides(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _clean_one(spark, feed_dir, "stop_time_overrides")
 
 
-def clean_feed_into(spark: SparkSession, feed_dir: str, out_root: str) -> DataFrame:
-    """Write all eleven CLEAN tables under ``out_root``; report raw and clean rows."""
-    rows = []
-    for t in FEED_TABLES:
+def clean_feed_into(spark: SparkSession, feed_dir: str, out_root: str, parallel: int = 4) -> DataFrame:
+    """Write all eleven CLEAN tables under ``out_root``; report raw and clean rows.
+
+    The tables are independent, so up to ``parallel`` of their jobs are
+    submitted at once and share the cluster instead of queueing.
+    """
+    def one(t: str) -> tuple[str, int, int]:
         raw_n, clean_n = store_clean_table(spark, _raw(spark, feed_dir, t), t, out_root)
-        rows.append((t, raw_n, clean_n))
+        return t, raw_n, clean_n
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = list(pool.map(one, FEED_TABLES))
     return spark.createDataFrame(rows, "table_name string, raw_rows bigint, clean_rows bigint")
 
 
