@@ -42,14 +42,17 @@ def test_clean_calls_stream_survives_restart(spark, tmp_root):
 
 
 def test_hourly_counts_stream(spark, tmp_root):
-    raw = spark.read.parquet(f"{data_dir('sf0.001')}/stop_times.parquet")
-    _chunks(spark, raw, f"{tmp_root}/in", 3)
-    out, ckpt = f"{tmp_root}/out", f"{tmp_root}/ckpt"
-    stream_calls.run_hourly_counts(_source(spark, f"{tmp_root}/in", raw.schema), out, ckpt)
-    # A second run on the same checkpoint finds nothing new and changes nothing.
-    stream_calls.run_hourly_counts(_source(spark, f"{tmp_root}/in", raw.schema), out, ckpt)
+    raw = spark.read.parquet(f"{data_dir('odd')}/stop_times.parquet")
+    src, out, ckpt = f"{tmp_root}/in", f"{tmp_root}/out", f"{tmp_root}/ckpt"
+    _chunks(spark, raw, f"{src}/first", 3)
+    stream_calls.run_hourly_counts(_source(spark, src, raw.schema), out, ckpt)
+    # After a stop, late repeats and corrections of every row arrive; the job restarts.
+    _chunks(spark, raw.orderBy(F.rand(5)), f"{src}/second", 2)
+    stream_calls.run_hourly_counts(_source(spark, src, raw.schema), out, ckpt)
+    # A further run on the same checkpoint finds nothing new and changes nothing.
+    stream_calls.run_hourly_counts(_source(spark, src, raw.schema), out, ckpt)
     got = stream_calls.current_hourly_counts(spark, out)
-    clean = timed_calls(Feed.read_raw(spark, data_dir("sf0.001")).cleaned().stop_times)
+    clean = timed_calls(Feed.read_raw(spark, data_dir("odd")).cleaned().stop_times)
     want = clean.select("stop_id", F.floor(F.coalesce("dep_s", "arr_s") / 3600).cast("int").alias("hour")) \
         .filter(F.col("hour").isNotNull()).groupBy("stop_id", "hour").count()
     assert normalised(map(tuple, got.collect())) == normalised(map(tuple, want.collect()))
