@@ -129,6 +129,11 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None
     return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)
 
 
+def row_hash(df: DataFrame) -> Column:
+    """Document id over every column in schema order (for tables without a key)."""
+    return key_hash(*df.columns)
+
+
 def add_id(df: DataFrame, id_key: Sequence[str] | None, name: str = "_id") -> DataFrame:
     """Add the deterministic document id computed from ``id_key``.
 
@@ -137,7 +142,7 @@ def add_id(df: DataFrame, id_key: Sequence[str] | None, name: str = "_id") -> Da
     """
     cols = list(id_key or [])
     if not cols or any(c not in df.columns for c in cols):
-        cols = list(df.columns)
+        return df.withColumn(name, row_hash(df))
     return df.withColumn(name, key_hash(*cols))
 
 

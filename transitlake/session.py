@@ -62,12 +62,6 @@ def shared_root(spark: SparkSession) -> str:
     return made
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/checkpoints")
-
-
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"

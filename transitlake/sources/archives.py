@@ -32,7 +32,6 @@ from transitlake.sources.tables import path_exists
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LANDED_SCHEMA = "archive_id bigint, member string, bytes bigint"
-READABLE_SCHEMA = "archive_id bigint, readable boolean"
 PARSED_SCHEMA = "archive_id bigint, table_name string, header_key string, line bigint, fields array<string>"
 
 # Joins header names into one key; the unit separator never occurs in a header.
