@@ -83,6 +83,8 @@ def deduplicate(df: DataFrame, spec: TableSpec, scope: Sequence[str] = ()) -> Da
     """One row per key (smallest remaining columns first) or per distinct row."""
     if spec.key is None:
         return df.distinct()
+    if spec.cluster_by:
+        df = df.repartition(*scope, *spec.cluster_by)
     return dedup_by_key(df, list(scope) + list(spec.key))
 
 
