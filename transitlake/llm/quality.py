@@ -25,7 +25,7 @@ SHARES = {
     "capitals": ("n_upper", "word_chars", 0.30),
     "marks": ("n_marks", "n_words", 0.50),
     "repeats": ("n_repeat_words", "n_words", 0.20),
-    "lines": ("n_dup_lines", "n_words", 0.05),
+    "lines": ("n_dup_lines", "n_words", 0.10),
 }
 
 
