@@ -12,7 +12,7 @@ import numpy as np
 
 CLASSES, WIDTH = 1024, 16
 #: A window holds twice as many tokens as it scores; the first half is context only.
-SCORED = 16
+SCORED = 8
 SPAN = 2 * SCORED
 END = 0
 #: Stands before the first token of a text; nothing attends to it.
@@ -33,7 +33,7 @@ class AttentionModel:
         """Count the distributions, then learn by Adam where to attend, on random windows."""
         stream = np.concatenate([np.append(END, s) for s in sequences] + [np.full(SPAN + 1, END)]).astype(np.int64)
         counts = np.zeros((2, CLASSES * CLASSES))
-        for ahead in range(1, SCORED + 1):
+        for ahead in range(1, SPAN):
             counts[int(ahead > 1)] += np.bincount(stream[:-ahead] * CLASSES + stream[ahead:], minlength=CLASSES * CLASSES)
         overall = (np.bincount(stream, minlength=CLASSES) + 0.5) / (len(stream) + 0.5 * CLASSES)
         for table, n in zip(self.following, counts.reshape(2, CLASSES, CLASSES)):

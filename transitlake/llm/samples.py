@@ -17,5 +17,8 @@ def fitting_rows(docs: DataFrame, rows: int, longest: int, columns: list[str]) -
     Exact copies share a hash and would crowd out others, so each text counts once.
     """
     texts = docs.where(F.length("text").between(1, longest)).select(*columns, F.xxhash64("text").alias("__h"))
-    seen = texts.orderBy("__h", *[c for c in columns if c != "text"]).limit(2 * rows).collect()
-    return list({r["__h"]: r for r in seen}.values())[:rows]
+    # Hashes alone find the limit, so that tasks send few bytes to the driver whatever their number.
+    lowest = texts.select("__h").distinct().orderBy("__h").limit(rows).agg(F.max("__h")).first()[0]
+    if lowest is None:
+        return []
+    return texts.where(F.col("__h") <= lowest).dropDuplicates(["__h"]).orderBy("__h").collect()
