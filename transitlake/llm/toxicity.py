@@ -71,7 +71,7 @@ class Grammar:
     words: dict[str, tuple[int, float]] = field(default_factory=lambda: {w: (s, 1.0) for s, ws in WORDS.items() for w in ws.split()})
     stems: dict[str, float] = field(default_factory=dict)
     weights: np.ndarray = field(default_factory=lambda: np.array([2.0, 2.5, 0.5, 0.5, 0.5, 2.0, 0.2]))
-    bias: float = -3.0
+    bias: float = -2.0
 
     def __post_init__(self):
         offending = [w for w, (s, _) in self.words.items() if s in (INSULT, THREAT)]
