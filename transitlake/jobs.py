@@ -479,7 +479,8 @@ def route_type_imputation(spark: SparkSession, feed_dir: str) -> DataFrame:
 def _stream_of(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
     """The stored table read as a stream (the files present when it starts)."""
     schema = spark.read.parquet(f"{feed_dir}/{table}.parquet").schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet").parquet(feed_dir)
+    # Written as a pattern, the path may name one file or a folder of files.
+    return spark.readStream.schema(schema).parquet(f"{feed_dir}/{{{table}.parquet}}")
 
 
 def stop_times_stream_clean(spark: SparkSession, feed_dir: str) -> DataFrame:

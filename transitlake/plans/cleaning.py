@@ -48,6 +48,9 @@ def normalise(df: DataFrame, spec: TableSpec, scope: Sequence[str] = ()) -> Data
     dropped columns are removed.
     """
     src = {f.name: f.dataType for f in df.schema.fields}
+    absent = [c for c in spec.required if c not in src]
+    if absent:
+        raise ValueError(f"required columns are absent: {', '.join(absent)}; the table has {', '.join(df.columns)}")
     cols: list[Column] = [F.col(c) for c in scope]
     for name, dtype in spec.columns:
         target = _dtype(dtype)

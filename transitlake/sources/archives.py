@@ -16,6 +16,7 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -59,7 +60,7 @@ def _land_partition(dest: str):
                     zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
                     members = [i for i in zf.infolist() if is_landable(i.filename)]
                     data = [(i.filename, zf.read(i)) for i in members]
-                except (zipfile.BadZipFile, EOFError, OSError, ValueError, NotImplementedError):
+                except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError):
                     continue
                 folder = f"{base}/{int(archive_id)}"
                 fs.create_dir(folder, recursive=True)
@@ -106,6 +107,7 @@ def readable_archives(spark: SparkSession, dest: str, archive_ids: list[int] | N
 
 
 def _parse_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(sys.maxsize)
     for pdf in batches:
         rows = []
         for archive_id, table, content in zip(pdf["archive_id"], pdf["table_name"], pdf["content"]):

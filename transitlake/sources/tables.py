@@ -73,3 +73,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", allow_schema_cha
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a table's contents and schema."""
     write_table(df, path, fmt, allow_schema_change=True)
+
+
+def has_archive_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a table partitioned by archive exists and holds any row; an empty one has no schema to infer."""
+    return path_exists(spark, path) and not spark.read.schema("archive_id bigint").parquet(path).isEmpty()
