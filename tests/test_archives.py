@@ -12,7 +12,7 @@ from tests.support import data_dir
 from transitlake import jobs
 from transitlake.plans.specs import FEED_TABLES
 from transitlake.sources.archives import duplicate_archive_deliveries, land_feed_archives
-from transitlake.sources.feed_csv import ingest_landed
+from transitlake.sources.feed_csv import ingest_folder, ingest_landed, read_feed_csv
 
 ARCHIVES = "archive_id bigint, path string, received_at timestamp, content binary"
 
@@ -59,7 +59,7 @@ def test_ingest_parses_csv_rules_and_missing_files(spark, tmp_root):
     complete = _zip(_feed({"STOP_TIMES.TXT": b"trip_id,stop_id\r\nT,1\r\n"} , drop="stop_times"))
     missing = _zip(_feed(drop="calendar"))
     land_feed_archives(spark, _archives(spark, [(10, complete), (11, missing)]), f"{tmp_root}/landing")
-    report = ingest_landed(spark, f"{tmp_root}/landing", f"{tmp_root}/raw", f"{tmp_root}/staging")
+    report = ingest_landed(spark, f"{tmp_root}/landing", f"{tmp_root}/raw")
     rows = {(r.archive_id, r.table_name): (r.rows, r.status) for r in report.collect()}
     assert len(rows) == 22
     assert rows[(10, "stops")] == (2, "ok")
@@ -70,6 +70,46 @@ def test_ingest_parses_csv_rules_and_missing_files(spark, tmp_root):
     assert spark.read.parquet(f"{tmp_root}/raw/stops").filter("archive_id = 11").count() == 0
 
 
+def _ingest(spark, root, feeds, batch=0):
+    land_feed_archives(spark, _archives(spark, [(i, _zip(f)) for i, f in feeds]), f"{root}/landing", batch)
+    report = ingest_landed(spark, f"{root}/landing", f"{root}/raw", batch).collect()
+    return {(r.archive_id, r.table_name): (r.rows, r.status) for r in report}
+
+
+def test_ingesting_again_replaces_a_table_that_became_empty(spark, tmp_root):
+    assert _ingest(spark, tmp_root, [(1, _feed()), (2, _feed())])[(1, "routes")] == (1, "ok")
+    again = _ingest(spark, tmp_root, [(1, _feed({"routes.txt": b"a,b\r\n"}))], batch=1)
+    assert again[(1, "routes")] == (0, "ok") and again[(1, "trips")] == (1, "ok")
+    assert [r.archive_id for r in spark.read.parquet(f"{tmp_root}/raw/routes").collect()] == [2]
+
+
+def test_ingest_with_empty_tables_long_fields_and_differing_headers(spark, tmp_root):
+    long_name = "x" * 200_000
+    first = _feed({"agency.txt": b"a,b\r\n", "routes.txt": f'a,b\n1,"{long_name}\nend"\n'.encode()})
+    second = _feed({"agency.txt": b"a,b\r\n", "routes.txt": b"b,c,a\n2,,1\n3,4\n"})
+    got = _ingest(spark, tmp_root, [(1, first), (2, second)])
+    assert got[(1, "agency")] == (0, "ok") and got[(1, "routes")] == got[(2, "routes")] == (1, "ok")
+    rows = spark.read.parquet(f"{tmp_root}/raw/routes").orderBy("archive_id").collect()
+    assert [(r.a, r.b, r.c) for r in rows] == [("1", f"{long_name}\nend", None), ("1", "2", None)]
+
+
+def test_ingest_without_a_complete_archive(spark, tmp_root):
+    got = _ingest(spark, tmp_root, [(1, _feed(drop="trips"))])
+    assert len(got) == 11 and set(got.values()) == {(None, "missing")}
+
+
+def test_ingest_an_unpacked_folder(spark, tmp_root):
+    for name, data in _feed({"STOP_TIMES.TXT": b"trip_id,stop_id\r\nT,1\r\n"}, drop="stop_times").items():
+        with open(f"{tmp_root}/{name}", "wb") as f:
+            f.write(data)
+    got = {r.table_name: (r.rows, r.status) for r in ingest_folder(spark, tmp_root, f"{tmp_root}/raw").collect()}
+    assert got["stops"] == (2, "ok") and got["stop_times"] == (1, "ok") and len(got) == 11
+    assert [r.stop_id for r in spark.read.parquet(f"{tmp_root}/raw/stops").orderBy("stop_id").collect()] == ["1", "4"]
+    assert read_feed_csv(spark, f"{tmp_root}/stops.txt").select("stop_id").count() == 2
+    nothing = ingest_folder(spark, f"{tmp_root}/raw", f"{tmp_root}/none").collect()
+    assert {(r.rows, r.status) for r in nothing} == {(None, "missing")}
+
+
 def test_duplicate_deliveries(spark):
     a, b = _zip({"stops.txt": b"1"}), _zip({"stops.txt": b"2"})
     t0 = dt.datetime(2027, 1, 1)

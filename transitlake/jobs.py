@@ -381,7 +381,7 @@ def land_feed_archives(spark: SparkSession, feed_dir: str) -> DataFrame:
 def ingest_feed_raw(spark: SparkSession, feed_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ingest")
     archives.land_feed_archives(spark, _archives(spark, feed_dir), f"{run}/landing")
-    return feed_csv.ingest_landed(spark, f"{run}/landing", f"{run}/raw", f"{run}/staging")
+    return feed_csv.ingest_landed(spark, f"{run}/landing", f"{run}/raw")
 
 
 def duplicate_archive_deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -1,13 +1,12 @@
-"""Feed archives: land ZIP members, parse feed CSV files, spot repeated deliveries.
+"""Feed archives: land ZIP members and spot repeated deliveries.
 
 Archives are rows of a DataFrame (``archive_id, path, received_at, content``).
 A ZIP cannot be split, so the work scales by the number of archives: each
 Spark task unpacks the archives of its partition with ``zipfile`` inside
 ``mapInPandas`` and writes members straight to the shared landing folder
 through Arrow's file-system layer (local disk, HDFS or object stores alike).
-Parsing runs the same way over landed files; the parsed records then go back
-into ordinary DataFrames, and RAW tables are written by Spark's own writer,
-one partition folder per archive.
+The landing report keeps each file's header line, so ingestion knows every
+file's columns before Spark's CSV reader opens it.
 """
 
 from __future__ import annotations
@@ -26,17 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.plans.specs import FEED_TABLES
-from transitlake.sources.tables import path_exists
+from transitlake.sources.tables import qualified
 
 # The functions below run on executors; ship them by value so executors do
 # not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LANDED_SCHEMA = "archive_id bigint, member string, bytes bigint"
-PARSED_SCHEMA = "archive_id bigint, table_name string, header_key string, line bigint, fields array<string>"
-
-# Joins header names into one key; the unit separator never occurs in a header.
-HEADER_SEP = "\x1f"
+LANDED_SCHEMA = "archive_id bigint, member string, bytes bigint, header array<string>"
 
 
 def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
@@ -50,6 +45,14 @@ def is_landable(member: str) -> bool:
     return member.lower().endswith(".txt") and "/" not in member and "\\" not in member
 
 
+def _header(payload: bytes) -> list[str] | None:
+    """The column names in a CSV file's first record; an unnamed column is named by its position."""
+    csv.field_size_limit(sys.maxsize)
+    lines = io.TextIOWrapper(io.BytesIO(payload), "utf-8-sig", errors="replace", newline="")
+    first = next((record for record in csv.reader(lines) if record), None)
+    return first and [name or f"_c{i}" for i, name in enumerate(first)]
+
+
 def _land_partition(dest: str):
     def land(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = _filesystem(dest)
@@ -69,9 +72,9 @@ def _land_partition(dest: str):
                     with fs.open_output_stream(tmp) as f:
                         f.write(payload)
                     fs.move(tmp, f"{folder}/{name}")
-                    out.append((int(archive_id), name, len(payload)))
-                out.append((int(archive_id), None, None))
-            yield pd.DataFrame(out, columns=["archive_id", "member", "bytes"]).astype(
+                    out.append((int(archive_id), name, len(payload), _header(payload)))
+                out.append((int(archive_id), None, None, None))
+            yield pd.DataFrame(out, columns=["archive_id", "member", "bytes", "header"]).astype(
                 {"archive_id": "int64", "bytes": "Int64"}
             )
     return land
@@ -80,12 +83,13 @@ def _land_partition(dest: str):
 def land_archives(archives: DataFrame, dest: str) -> DataFrame:
     """Unpack every archive into ``<dest>/<archive_id>/<member>``.
 
-    Lazy: rows of ``(archive_id, member, bytes)`` for each landed member plus
-    one row with NULL member per readable archive. Unreadable archives (not a
+    Lazy: rows of ``(archive_id, member, bytes, header)`` for each landed member
+    (``header``: the names in its first line) plus one row with NULL member per readable archive. Unreadable archives (not a
     ZIP, truncated) give no row and do not fail the job. Run it once and keep
     the result (``land_feed_archives`` does).
     """
-    return archives.select("archive_id", "content").mapInPandas(_land_partition(dest), LANDED_SCHEMA)
+    return archives.select("archive_id", "content").mapInPandas(
+        _land_partition(qualified(archives.sparkSession, dest)), LANDED_SCHEMA)
 
 
 def land_feed_archives(spark: SparkSession, archives: DataFrame, dest: str, batch: int = 0) -> DataFrame:
@@ -97,69 +101,24 @@ def land_feed_archives(spark: SparkSession, archives: DataFrame, dest: str, batc
     """
     report = f"{dest}/_landed/batch={batch}"
     land_archives(archives, dest).write.mode("overwrite").parquet(report)
-    return spark.read.parquet(report).filter(F.col("member").isNotNull())
+    return spark.read.parquet(report).filter(F.col("member").isNotNull()).select("archive_id", "member", "bytes")
 
 
-def readable_archives(spark: SparkSession, dest: str, archive_ids: list[int] | None = None) -> DataFrame:
-    """Ids of the archives that were readable when landed under ``dest``."""
-    ids = spark.read.parquet(f"{dest}/_landed").select("archive_id").distinct()
-    return ids if archive_ids is None else ids.filter(F.col("archive_id").isin(*archive_ids))
+def readable_archives(spark: SparkSession, dest: str, batch: int = 0) -> DataFrame:
+    """Ids of the archives of one landing batch that were readable."""
+    return spark.read.parquet(f"{dest}/_landed/batch={batch}").select("archive_id").distinct()
 
 
-def _parse_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    csv.field_size_limit(sys.maxsize)
-    for pdf in batches:
-        rows = []
-        for archive_id, table, content in zip(pdf["archive_id"], pdf["table_name"], pdf["content"]):
-            text = bytes(content).decode("utf-8-sig", errors="replace")
-            reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True)
-            header = next(reader, None)
-            if header is None:
-                continue
-            key = HEADER_SEP.join(header)
-            rows.append((int(archive_id), table, key, 0, header))
-            for line, rec in enumerate(reader, start=1):
-                if not rec or len(rec) != len(header):
-                    continue
-                rows.append((int(archive_id), table, key, line, [v if v != "" else None for v in rec]))
-        yield pd.DataFrame(rows, columns=["archive_id", "table_name", "header_key", "line", "fields"]).astype(
-            {"archive_id": "int64", "line": "int64"}
-        )
-
+def landed_feed_files(spark: SparkSession, dest: str, batch: int = 0) -> DataFrame:
+    """The feed tables' files of one landing batch: ``(archive_id, table_name, member, header)``.
 
-def landed_feed_files(spark: SparkSession, dest: str, archive_ids: list[int] | None = None) -> DataFrame:
-    """The landed files of the eleven feed tables: ``(archive_id, table_name, path, content)``.
-
-    Member names match a feed table ignoring case (``STOPS.TXT`` is stops).
-    With ``archive_ids`` only those archives' folders are listed.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if archive_ids is None:
-        files = reader.load(dest)
-    else:
-        folders = [f"{dest}/{int(a)}" for a in archive_ids]
-        folders = [f for f in folders if path_exists(spark, f)]
-        if not folders:
-            return spark.createDataFrame([], "archive_id bigint, table_name string, path string, content binary")
-        files = reader.load(folders)
-    name = F.element_at(F.split("path", "/"), -1)
-    folder = F.element_at(F.split("path", "/"), -2)
-    table = F.regexp_extract(F.lower(name), r"^(.*)\.txt$", 1)
-    return files.select(
-        folder.try_cast("bigint").alias("archive_id"), table.alias("table_name"), "path", "content"
-    ).filter(F.col("table_name").isin(*FEED_TABLES) & F.col("archive_id").isNotNull())
-
-
-def parse_feed_files(files: DataFrame) -> DataFrame:
-    """Parse landed CSV files into records.
-
-    One row per file header (``line`` 0, the names in ``fields``) and per kept
-    record (``line`` >= 1, empty values as NULL). Every row carries its file's
-    ``header_key`` so columns can later be projected without a join. Records
-    whose field count differs from the header's are dropped; a leading
-    byte-order mark is ignored.
+    Member names match a feed table ignoring case (``STOPS.TXT`` is stops). A
+    file without a header line is not a feed file.
     """
-    return files.select("archive_id", "table_name", "content").mapInPandas(_parse_partition, PARSED_SCHEMA)
+    table = F.regexp_extract(F.lower("member"), r"^(.*)\.txt$", 1)
+    return spark.read.parquet(f"{dest}/_landed/batch={batch}").select(
+        "archive_id", table.alias("table_name"), "member", "header"
+    ).filter(F.col("table_name").isin(*FEED_TABLES) & F.col("header").isNotNull())
 
 
 def duplicate_archive_deliveries(archives: DataFrame) -> DataFrame:

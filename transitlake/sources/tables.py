@@ -25,6 +25,12 @@ def read_feed(spark: SparkSession, root: str, tables=FEED_TABLES, fmt: str = "pa
     return {t: spark.read.format(fmt).load(f"{root}/{t}.{fmt}") for t in tables}
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the file system that Spark reads it from."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
     jvm = spark.sparkContext._jvm

@@ -23,11 +23,10 @@ from transitlake.sources.feed_csv import ingest_landed
 def _process(root: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ids = [int(r["archive_id"]) for r in batch.select("archive_id").distinct().collect()]
-        if not ids:
+        if batch.isEmpty():
             return
         land_feed_archives(spark, batch, f"{root}/landing", batch=batch_id)
-        report = ingest_landed(spark, f"{root}/landing", f"{root}/raw", f"{root}/staging/batch={batch_id}", ids)
+        report = ingest_landed(spark, f"{root}/landing", f"{root}/raw", batch_id)
         (report.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{root}/report"))
