@@ -81,3 +81,16 @@ def test_lookup_filter_reaches_scan(spark, tmp_root):
     stored = spark.read.parquet(f"{tmp_root}/stops")
     plan = lookups.stop_by_id(stored, "80000000000")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(stop_id), EqualTo(stop_id,80000000000)]" in plan
+
+
+def test_lookups_of_many_keys(spark, feed):
+    stops = feed.stops.select("stop_id").orderBy("stop_id").limit(3)
+    wanted = {r.stop_id for r in stops.collect()}
+    # A repeated key and an unknown one change nothing.
+    keys = spark.createDataFrame([(s,) for s in [*wanted, *wanted, "no such stop"]], "stop_id string")
+    found = [r.stop_id for r in lookups.stop_by_id(feed.stops, keys).collect()]
+    assert sorted(found) == sorted(wanted)
+    at_stops = lookups.stop_timetable(feed.stop_times, keys)
+    assert at_stops.count() == sum(lookups.stop_timetable(feed.stop_times, s).count() for s in wanted)
+    routes = feed.trips.select("route_id").distinct().limit(2)
+    assert lookups.trips_of_route(feed.trips, routes).select("route_id").distinct().count() == 2

@@ -95,10 +95,11 @@ def spread_over_service_dates(per_service: DataFrame, keys: list[str], values: l
         F.col("w.flag") == 1
     ).select("service_id", "start_date", "end_date", F.col("w.dow").alias("dow"))
     joined = per_service.join(weekly, "service_id")
-    events = joined.select(*keys, "dow", F.col("start_date").alias("d"), *[F.col(v) for v in values]).unionByName(
-        joined.select(*keys, "dow", F.date_add("end_date", 1).alias("d"), *[-F.col(v) for v in values]).toDF(
-            *keys, "dow", "d", *values)
-    )
+    # Each range gives two events: its values at the start, their negatives after the end.
+    ends = F.array(F.struct(F.col("start_date").alias("d"), F.lit(1).alias("sign")),
+                   F.struct(F.date_add("end_date", 1).alias("d"), F.lit(-1).alias("sign")))
+    events = joined.select(*keys, "dow", *values, F.inline(ends)).select(
+        *keys, "dow", "d", *[(F.col(v) * F.col("sign")).alias(v) for v in values])
     steps = events.groupBy(*keys, "dow", "d").agg(*[F.sum(v).alias(v) for v in values])
     w = Window.partitionBy(*keys, "dow").orderBy("d")
     running = steps.select(
@@ -205,19 +206,19 @@ def stop_headways_on_date(stop_times: DataFrame, trips: DataFrame, calendar: Dat
     """Per stop: departures on the date and the min, max and mean gap between
     consecutive departures (stops with at least two).
 
-    The window runs per stop over one date only, which a platform's physical
-    capacity bounds whatever the size of the network.
+    Departures are first counted per stop and second, so the window over a stop
+    holds at most one row per second of the day, however busy the stop is.
+    Departures that share a second have a gap of zero.
     """
-    deps = departures_on_date(stop_times, trips, calendar, calendar_dates, date).select(
-        "stop_id", "departure_seconds"
-    )
+    deps = departures_on_date(stop_times, trips, calendar, calendar_dates, date).groupBy(
+        "stop_id", "departure_seconds").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("stop_id").orderBy("departure_seconds")
     gaps = deps.withColumn("gap", F.col("departure_seconds") - F.lag("departure_seconds").over(w))
     return (
         gaps.groupBy("stop_id").agg(
-            F.count(F.lit(1)).alias("departures"),
-            F.min("gap").alias("min_gap_seconds"),
-            F.max("gap").alias("max_gap_seconds"),
+            F.sum("n").alias("departures"),
+            F.when(F.max("n") > 1, F.lit(0)).otherwise(F.min("gap")).cast("bigint").alias("min_gap_seconds"),
+            F.coalesce(F.max("gap"), F.lit(0)).cast("bigint").alias("max_gap_seconds"),
             F.min("departure_seconds").alias("first"),
             F.max("departure_seconds").alias("last"),
         )
@@ -252,85 +253,69 @@ def timetable_on_date(stop_times: DataFrame, trips: DataFrame, calendar: DataFra
     )
 
 
+def _first_boardings(departures: DataFrame) -> DataFrame:
+    """Per stop and second ``t``: ``first``, the departing trip with the smallest
+    id, and ``other``, the earliest departure from then on by any other trip.
+
+    Two trips per second are enough to answer for any arriving trip, so the
+    windows over a stop stay bounded by the seconds of a day.
+    """
+    second = Window.partitionBy("stop_id", "t").orderBy("trip_id")
+    two = departures.withColumn("place", F.dense_rank().over(second)).filter(F.col("place") <= 2).distinct()
+    forwards = Window.partitionBy("stop_id").orderBy("t", "trip_id")
+    backwards = Window.partitionBy("stop_id").orderBy(F.col("t").desc(), F.col("trip_id").desc())
+    boarding = F.struct("t", "trip_id")
+    changes = F.coalesce(F.lag("trip_id").over(forwards) != F.col("trip_id"), F.lit(True))
+    return two.withColumn("changes", changes).select(
+        "stop_id", "t", "place", boarding.alias("first"),
+        # The next row whose trip differs from the row before it differs from this row's trip too.
+        F.last(F.when(F.col("changes"), boarding), ignorenulls=True)
+        .over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("other"),
+    ).filter(F.col("place") == 1).drop("place")
+
+
 def transfer_connections_on_date(transfers: DataFrame, stop_times: DataFrame, trips: DataFrame,
                                  calendar: DataFrame, calendar_dates: DataFrame, date) -> DataFrame:
     """For every arrival at a transfer's origin on the date, the earliest
     departure from its destination by another trip, at or after the arrival plus
     the minimum transfer time (ties: smallest trip id).
 
-    Planned as an as-of join without pairing arrivals and departures: both are
-    put in one stream per transfer, ordered by time, and a forward-looking
-    window picks the first departure at or after each arrival. Because the
-    first departure may belong to the arriving trip itself (a loop), every
-    departure also carries the first departure of the next run of a different
-    trip, computed by the same kind of window.
+    What can be boarded depends only on the destination and the second at which
+    the passenger is ready. It is found once for each such pair by a window over
+    the destination's distinct seconds, then joined to all arrivals.
     """
     calls = timed_calls(running_calls(stop_times, trips, calendar, calendar_dates, date))
-    xfer = transfers.filter(F.col("transfer_type").isin(0, 1, 2)).select(
-        "from_stop_id", "to_stop_id",
-        F.coalesce(F.col("min_transfer_time"), F.lit(0)).cast("bigint").alias("mtt"),
-    )
-    key = ["from_stop_id", "to_stop_id"]
-
-    arrivals = calls.withColumn("t", F.coalesce("arr_s", "dep_s")).filter(F.col("t").isNotNull()).select(
-        F.col("stop_id").alias("from_text"), F.col("trip_id").alias("arr_trip_id"),
-        F.col("stop_sequence").alias("arr_stop_sequence"), F.col("t").alias("arr_seconds"),
-    )
-    arr = xfer.join(arrivals, F.col("from_stop_id").cast("string") == F.col("from_text"), "inner").drop("from_text")
-
-    departures = calls.filter(F.col("dep_s").isNotNull()).select(
-        F.col("stop_id").alias("to_text"), F.col("trip_id").alias("dep_trip_id"), F.col("dep_s").alias("dep_seconds")
-    )
-    dep = xfer.select(*key).distinct().join(
-        departures, F.col("to_stop_id").cast("string") == F.col("to_text"), "inner"
-    ).drop("to_text")
-
-    # Runs of consecutive departures by the same trip, and for each run the
-    # first departure of the following run.
-    w_dep = Window.partitionBy(*key).orderBy("dep_seconds", "dep_trip_id")
-    dep = dep.withColumn("__new_run", F.coalesce(F.lag("dep_trip_id").over(w_dep) != F.col("dep_trip_id"), F.lit(True)))
-    dep = dep.withColumn("__run", F.sum(F.col("__new_run").cast("int")).over(
-        w_dep.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    run_first = dep.filter("__new_run").select(
-        *key, "__run", F.struct("dep_seconds", "dep_trip_id").alias("__first")
-    )
-    w_run = Window.partitionBy(*key).orderBy("__run")
-    run_next = run_first.withColumn("__next_run_first", F.lead("__first").over(w_run)).drop("__first")
-    dep = dep.join(run_next, key + ["__run"], "inner")
-
-    # One ordered stream per transfer: an arrival at ready time t sorts before
-    # departures at t, so departures at t count as at or after it.
-    a_ev = arr.select(
-        *key, (F.col("arr_seconds") + F.col("mtt")).alias("t"), F.lit(0).alias("kind"), F.lit(None).cast("string").alias("tie"),
-        "arr_trip_id", "arr_stop_sequence", "arr_seconds",
-        F.lit(None).cast("struct<dep_seconds:bigint,dep_trip_id:string,next:struct<dep_seconds:bigint,dep_trip_id:string>>").alias("dep"),
-    )
-    d_ev = dep.select(
-        *key, F.col("dep_seconds").alias("t"), F.lit(1).alias("kind"), F.col("dep_trip_id").alias("tie"),
-        F.lit(None).cast("string").alias("arr_trip_id"), F.lit(None).cast("int").alias("arr_stop_sequence"),
-        F.lit(None).cast("bigint").alias("arr_seconds"),
-        F.struct("dep_seconds", "dep_trip_id", F.col("__next_run_first").alias("next")).alias("dep"),
-    )
-    # Walk the stream backwards: the first departure at or after an arrival is
-    # the last departure seen before it in descending order. A frame growing
-    # from the start is evaluated incrementally (linear per transfer), where a
-    # frame running to the end would be recomputed for every row.
-    w_ev = Window.partitionBy(*key).orderBy(
-        F.col("t").desc(), F.col("kind").desc(), F.col("tie").desc_nulls_last()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = a_ev.unionByName(d_ev).withColumn("__first_dep", F.last("dep", ignorenulls=True).over(w_ev))
-    matched = ev.filter(F.col("kind") == 0).withColumn(
-        "__pick",
-        F.when(F.col("__first_dep.dep_trip_id") != F.col("arr_trip_id"),
-               F.struct(F.col("__first_dep.dep_seconds").alias("dep_seconds"),
-                        F.col("__first_dep.dep_trip_id").alias("dep_trip_id")))
-        .otherwise(F.col("__first_dep.next")),
+    links = transfers.filter(F.col("transfer_type").isin(0, 1, 2)).select(
+        "from_stop_id", "to_stop_id", F.col("from_stop_id").cast("string").alias("origin"),
+        F.col("to_stop_id").cast("string").alias("stop_id"),
+        F.coalesce(F.col("min_transfer_time"), F.lit(0)).cast("bigint").alias("walk"),
     )
-    return matched.select(
-        *key, "arr_trip_id", "arr_stop_sequence", "arr_seconds",
-        F.col("__pick.dep_trip_id").alias("dep_trip_id"),
-        F.col("__pick.dep_seconds").alias("dep_seconds"),
-        (F.col("__pick.dep_seconds") - F.col("arr_seconds")).alias("wait_seconds"),
+    arrivals = calls.select(
+        F.col("stop_id").alias("origin"), F.col("trip_id").alias("arr_trip_id"),
+        F.col("stop_sequence").alias("arr_stop_sequence"), F.coalesce("arr_s", "dep_s").alias("arr_seconds"),
+    ).filter(F.col("arr_seconds").isNotNull())
+    ready = F.col("arr_seconds") + F.col("walk")
+
+    boardings = _first_boardings(
+        calls.filter(F.col("dep_s").isNotNull()).select("stop_id", F.col("dep_s").alias("t"), "trip_id")
+        .join(links.select("stop_id"), "stop_id", "left_semi"))
+    asked = arrivals.select("origin", "arr_seconds").distinct().join(links, "origin").select(
+        "stop_id", ready.alias("t")).distinct()
+    # A frame growing from the latest second backwards is evaluated in one pass.
+    onwards = Window.partitionBy("stop_id").orderBy(F.col("t").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    found = boardings.withColumn("pick", F.struct("first", "other")).join(asked.withColumn("asked", F.lit(True)),
+                                                                        ["stop_id", "t"], "full").select(
+        "stop_id", F.col("t").alias("ready"), "asked", F.last("pick", ignorenulls=True).over(onwards).alias("pick")
+    ).filter("asked").drop("asked")
+
+    boarded = F.when(F.col("pick.first.trip_id") != F.col("arr_trip_id"), F.col("pick.first")).otherwise(F.col("pick.other"))
+    return arrivals.join(links, "origin").withColumn("ready", ready).join(found, ["stop_id", "ready"], "left").withColumn(
+        "boarded", boarded
+    ).select(
+        "from_stop_id", "to_stop_id", "arr_trip_id", "arr_stop_sequence", "arr_seconds",
+        F.col("boarded.trip_id").alias("dep_trip_id"), F.col("boarded.t").alias("dep_seconds"),
+        (F.col("boarded.t") - F.col("arr_seconds")).alias("wait_seconds"),
     )
 
 

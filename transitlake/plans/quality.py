@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.operators.contracts import CONTRACTS, contract_violations as audit
-from transitlake.operators.core import add_id
+from transitlake.operators.core import add_id, require_not_null
 from transitlake.plans.feed import Feed
 from transitlake.plans.specs import FEED_TABLES, SPECS
 
@@ -53,39 +53,34 @@ def contract_violations(feed: Feed) -> DataFrame:
     return _union(parts)
 
 
-def _missing(check: str, refs: DataFrame, value: F.Column, targets: DataFrame) -> DataFrame:
-    """Rows of ``refs`` whose ``value`` is not among ``targets.value``, counted per value."""
-    counted = refs.select(value.alias("value")).filter(F.col("value").isNotNull()).groupBy("value").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    return counted.join(targets.select("value").distinct(), "value", "left_anti").select(
-        F.lit(check).alias("check"), F.col("value").cast("string").alias("value"), "rows"
-    )
+def _unmatched(refs: DataFrame, checks: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """References of one table that are not among their targets, counted per value.
+
+    ``checks`` maps a check's name to the referring column and a DataFrame whose
+    first column holds the valid values. All checks share one pass over ``refs``.
+    """
+    pairs = F.array(*[F.struct(F.lit(check).alias("check"), F.col(column).cast("string").alias("value"))
+                      for check, (column, _) in checks.items()])
+    counted = refs.select(F.inline(pairs)).filter(F.col("value").isNotNull()).groupBy("check", "value").agg(
+        F.count(F.lit(1)).alias("rows"))
+    valid = _union([target.select(F.lit(check).alias("check"), F.col(target.columns[0]).cast("string").alias("value"))
+                    for check, (_, target) in checks.items()])
+    return counted.join(valid, ["check", "value"], "left_anti").select("check", "value", "rows")
 
 
 def validate_feed_references(feed: Feed) -> DataFrame:
     """References that point at no cleaned row: ``(check, value, rows)``."""
-    agency, routes, trips, stops = feed.agency, feed.routes, feed.trips, feed.stops
-    stop_times, overrides = feed.stop_times, feed.stop_time_overrides
-    services = feed.calendar.select(F.col("service_id").alias("value")).unionByName(
-        feed.calendar_dates.select(F.col("service_id").alias("value"))
-    )
-    stop_ids = stops.select(F.col("stop_id").alias("value"))
-    call_keys = stop_times.select(
-        F.concat_ws(":", "trip_id", F.col("stop_sequence").cast("string")).alias("value")
-    )
+    services = feed.calendar.select("service_id").unionByName(feed.calendar_dates.select("service_id"))
+    stop_ids, trip_ids = feed.stops.select("stop_id"), feed.trips.select("trip_id")
+    call = ["trip_id", "stop_sequence"]
+    lost_overrides = require_not_null(feed.stop_time_overrides, call).join(feed.stop_times.select(*call), call, "left_anti")
     return _union([
-        _missing("route_agency", routes, F.col("agency_id"), agency.select(F.col("agency_id").alias("value"))),
-        _missing("trip_route", trips, F.col("route_id"), routes.select(F.col("route_id").alias("value"))),
-        _missing("trip_service", trips, F.col("service_id"), services),
-        _missing("call_trip", stop_times, F.col("trip_id"), trips.select(F.col("trip_id").alias("value"))),
-        _missing("call_stop", stop_times, F.col("stop_id"), stop_ids),
-        _missing("transfer_from", feed.transfers, F.col("from_stop_id").cast("string"), stop_ids),
-        _missing("transfer_to", feed.transfers, F.col("to_stop_id").cast("string"), stop_ids),
-        _missing(
-            "override_call", overrides,
-            F.when(F.col("trip_id").isNotNull() & F.col("stop_sequence").isNotNull(),
-                   F.concat_ws(":", "trip_id", F.col("stop_sequence").cast("string"))),
-            call_keys,
-        ),
+        _unmatched(feed.routes, {"route_agency": ("agency_id", feed.agency.select("agency_id"))}),
+        _unmatched(feed.trips, {"trip_route": ("route_id", feed.routes.select("route_id")),
+                                "trip_service": ("service_id", services)}),
+        _unmatched(feed.stop_times, {"call_trip": ("trip_id", trip_ids), "call_stop": ("stop_id", stop_ids)}),
+        _unmatched(feed.transfers, {"transfer_from": ("from_stop_id", stop_ids), "transfer_to": ("to_stop_id", stop_ids)}),
+        lost_overrides.groupBy(*call).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit("override_call").alias("check"),
+            F.concat_ws(":", "trip_id", F.col("stop_sequence").cast("string")).alias("value"), "rows"),
     ])
