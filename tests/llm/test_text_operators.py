@@ -97,6 +97,25 @@ def test_alignment_depends_on_order():
     assert near_duplicates.similarity(" ".join(w), " ".join(w[100:] + w[:100])) < near_duplicates.SIMILAR
 
 
+def test_repeated_lines_align_with_any_occurrence():
+    line = words(6, 12)
+    parts = [words(100 + i, 38) for i in range(20)]
+    whole = [w for part in parts for w in part + line]
+    without_first = parts[0] + whole[50:]
+    assert near_duplicates.similarity(" ".join(whole), " ".join(without_first)) > 0.95
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_longest_alignment_matches_brute_force(seed):
+    r = random.Random(seed)
+    a, b = ([r.randrange(2 + 3 * seed) for _ in range(r.randint(0, 60))] for _ in range(2))
+    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i, x in enumerate(a):
+        for j, y in enumerate(b):
+            best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+    assert near_duplicates.longest_alignment(a, b) == best[-1][-1]
+
+
 def test_components(spark):
     edges = [(b"a", b"b"), (b"b", b"c"), (b"d", b"c"), (b"x", b"y"), (b"e", b"d"), (b"y", b"y")]
     found = connected_components(spark.createDataFrame(edges, "a binary, b binary"))
