@@ -91,6 +91,13 @@ def test_near_duplicates_form_classes(spark):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 3, 4, 5, 7, 8, 9]
 
 
+def test_all_similar_texts_of_a_bucket_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "sketch", lambda text: [7])  # All texts share one bucket and no other.
+    texts = [" ".join(edited(words(i // 2, 200), 90, 20 + i)) for i in range(10)]
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.group_near_duplicates(table(spark, texts)).collect()}
+    assert classes == {i: i // 2 * 2 for i in range(10)}
+
+
 def test_alignment_depends_on_order():
     w = words(5, 200)
     assert near_duplicates.similarity(" ".join(w), " ".join(w)) == 1
