@@ -77,6 +77,15 @@ def test_quality_keeps_clean_texts_and_all_columns(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(30))
 
 
+def test_quality_limits_follow_the_source(spark):
+    def text(seed, capitals):
+        return " ".join(w.upper() if i < capitals else w for i, w in enumerate(words(seed, 60)))
+
+    rows = [(i, text(i, 2 if i < 250 else 15), "en", "calm" if i < 250 else "loud") for i in range(500)] + [(500, text(500, 15), "en", "calm")]
+    kept = quality.keep_passing(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(500))
+
+
 def edited(text_words, every, seed):
     return [w if i % every else words(seed * 1000 + i, 1)[0] for i, w in enumerate(text_words, 1)]
 

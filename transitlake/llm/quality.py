@@ -19,14 +19,16 @@ SPACES = " \t\n\v\f\r"
 WINDOW = 5
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_upper long, n_marks long"
 _UPPER = bytes(range(65, 91))
-#: Adaptive measures: what is shared out, and the smallest limit (nothing below it fails).
+#: Adaptive measures: what is shared out, and how much of it, as a count, any text may have by chance (one run of words twice).
 SHARES = {
-    "symbols": ("n_symbols", "word_chars", 0.04),
-    "capitals": ("n_upper", "word_chars", 0.30),
-    "marks": ("n_marks", "n_words", 0.50),
-    "repeats": ("n_repeat_words", "n_words", 0.20),
-    "lines": ("n_dup_lines", "n_words", 0.10),
+    "symbols": ("n_symbols", "word_chars", 0),
+    "capitals": ("n_upper", "word_chars", 0),
+    "marks": ("n_marks", "n_words", 0),
+    "repeats": ("n_repeat_words", "n_words", 2 * WINDOW),
+    "lines": ("n_dup_lines", "n_words", 0),
 }
+#: Stands in for the interquartile range of a source whose texts are almost alike.
+LEAST_RANGE = 0.01
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -71,8 +73,8 @@ def with_measures(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def _share(name: str) -> Column:
-    part, whole, _ = SHARES[name]
-    return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
+    part, whole, chance = SHARES[name]
+    return F.when(F.col(whole) > 0, F.greatest(F.col(part) - chance, F.lit(0)) / F.col(whole)).otherwise(0.0)
 
 
 def limits(measured: DataFrame, least_texts: int = 200, reach: float = 4.0) -> DataFrame:
@@ -90,7 +92,7 @@ def limits(measured: DataFrame, least_texts: int = 200, reach: float = 4.0) -> D
     def limit(s):
         sketch = F.when(F.col("n") >= least_texts, F.col(s)).otherwise(F.col(f"all_{s}"))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(F.lit(SHARES[s][2]), high + reach * (high - low)).alias(f"max_{s}")
+        return (high + reach * F.greatest(high - low, F.lit(LEAST_RANGE))).alias(f"max_{s}")
 
     return own.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *map(limit, SHARES))
 
