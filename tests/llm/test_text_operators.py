@@ -150,6 +150,14 @@ def test_repeated_passages_are_cut_once(spark):
     assert [found[i]["text"] for i in range(4, 8)] == texts[4:]
 
 
+def test_chunks_that_stood_apart_are_no_passage(spark):
+    data, places, *_ = passages.chunks(" ".join(words(8, 400)) + " ")
+    parts = [data[a:b].decode() for a, b in places]
+    # The same chunks in another order each time: every one occurred before, but not next to the same others.
+    docs = table(spark, ["".join(random.Random(i).sample(parts, len(parts))) for i in range(4)])
+    assert all(r["removed_words"] == 0 for r in passages.remove_repeated_passages(docs).collect())
+
+
 def test_leaks_with_other_numbers(spark):
     question = "A farmer sells 12 apples and buys 30 pears from Anna before the market closes at 12 in the evening of that day"
     changed = question.replace("12", "17").replace("30", "45").replace("Anna", "Peter")

@@ -2,9 +2,10 @@
 
 A gear hash rolls over the bytes of a text; where the hash after a word has its
 top bits clear, a chunk ends. The cut depends on the last 16 bytes alone, so a
-passage is cut alike wherever it stands, whatever was inserted before it. Equal
-chunks share a digest. A run of chunks that all occurred before, of at least
-``LEAST_WORDS`` words, is a repeated passage; its first occurrence stays.
+passage is cut alike wherever it stands, whatever was inserted before it. From
+every chunk on, as many chunks as hold ``LEAST_WORDS`` words share a digest. Where
+that digest occurred before, these chunks stood together before and are a
+repeated passage; its first occurrence stays.
 """
 
 from __future__ import annotations
@@ -39,15 +40,25 @@ def chunk_ends(data: bytes) -> np.ndarray:
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
 
-def chunks(text: str) -> tuple[bytes, list[tuple[int, int]], list[int]]:
-    """The bytes of a text, its chunks as (start, end) and their digests."""
+def chunks(text: str, least_words: int = LEAST_WORDS) -> tuple[bytes, list[tuple[int, int]], list[int], list[int]]:
+    """The bytes of a text, its chunks as (start, end), and its spans.
+
+    A span starts at each chunk and takes the fewest chunks that hold
+    ``least_words``; returned are the digests of the spans and the chunks they end
+    before. The last chunks start none if too few words follow.
+    """
     import xxhash
 
     data = text.encode()
     plain = data.translate(_SPACES)
     ends = chunk_ends(plain).tolist() if plain else []
     places = list(zip([0, *ends[:-1]], ends))
-    return data, places, [xxhash.xxh3_64_intdigest(plain[a:b].strip()) - (1 << 63) for a, b in places]
+    parts = [plain[a:b].strip() for a, b in places]
+    words = np.cumsum([0, *(len(x.split()) for x in parts)])
+    stops = np.searchsorted(words, words[:-1] + max(1, least_words))
+    stops = stops[stops < len(words)].tolist()
+    single = b"".join(map(xxhash.xxh3_64_digest, parts))
+    return data, places, [xxhash.xxh3_64_intdigest(single[8 * i : 8 * j]) - (1 << 63) for i, j in enumerate(stops)], stops
 
 
 def _row(docs: DataFrame, key: str):
@@ -55,8 +66,8 @@ def _row(docs: DataFrame, key: str):
     return F.shiftrightunsigned(F.xxhash64(F.col(key), F.col("text").cast("string")), 25)
 
 
-def _chunk_places(docs: DataFrame, key: str) -> DataFrame:
-    """A row per chunk: its digest and its place (row and number of the chunk)."""
+def _span_places(docs: DataFrame, key: str, least_words: int) -> DataFrame:
+    """A row per span: its digest and its place (row and number of its first chunk)."""
     rows = docs.select(_row(docs, key).alias("row"), F.col("text").cast("string").alias("text")).where("text is not null")
     schema = StructType.fromDDL("digest long, place long")
 
@@ -66,7 +77,7 @@ def _chunk_places(docs: DataFrame, key: str) -> DataFrame:
                 part = batch.slice(at, 256)
                 digests, places = [], []
                 for row, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    found = chunks(text)[2]
+                    found = chunks(text, least_words)[2]
                     digests += found
                     places.append((row << INDEX_BITS) + np.arange(len(found), dtype=np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), pa.array(np.concatenate(places), pa.int64())], names=["digest", "place"])
@@ -74,9 +85,9 @@ def _chunk_places(docs: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def repeated_chunks(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """A row per text with chunks that occurred before: ``row``, and ``again`` with their numbers and digests."""
-    places = _chunk_places(docs, key)
+def repeated_spans(docs: DataFrame, key: str = "doc_id", least_words: int = LEAST_WORDS) -> DataFrame:
+    """A row per text with spans that occurred before: ``row``, and ``again`` with their numbers and digests."""
+    places = _span_places(docs, key, least_words)
     first = places.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Stored, so that the join below deals out both sides anew and can split a frequent digest.
     later = places.join(stored(first, "chunks"), "digest").where("place > first")
@@ -86,20 +97,21 @@ def repeated_chunks(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
 def cut_passages(text: str, again: dict[int, int], least_words: int = LEAST_WORDS) -> tuple[str, int]:
     """The text without its repeated passages, and how many words went."""
-    data, places, digests = chunks(text)
+    data, places, digests, stops = chunks(text, least_words)
     kept, start, gone, i = [], 0, 0, 0
-    while i < len(places):
+    while i < len(digests):
         if again.get(i) != digests[i]:
             i += 1
             continue
-        j = i
-        while j < len(places) and again.get(j) == digests[j]:
-            j += 1
-        words = len(data[places[i][0] : places[j - 1][1]].split())
-        if words >= least_words:
-            kept.append(data[start : places[i][0]])
-            start, gone = places[j - 1][1], gone + words
-        i = j
+        first, stop = i, stops[i]
+        while i < min(stop + 1, len(digests)):  # Spans that overlap or touch are cut as one.
+            if again.get(i) == digests[i]:
+                stop = stops[i]
+            i += 1
+        i = max(i, stop)
+        kept.append(data[start : places[first][0]])
+        start = places[stop - 1][1]
+        gone += len(data[places[first][0] : start].split())
     return b"".join([*kept, data[start:]]).decode(), gone
 
 
@@ -111,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", least_words:
     a repeated passage stay, a few words at either end.
     """
     names = docs.columns
-    again = repeated_chunks(docs, key)
+    again = repeated_spans(docs, key, least_words)
     joined = docs.withColumn("__row", _row(docs, key)).join(again.withColumnRenamed("row", "__row"), "__row", "left")
 
     @F.pandas_udf("text string, removed_words long")
