@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from transitlake.session import new_run_dir
 
-from . import bpe, decontamination, language, language_model, licenses, near_duplicates, passages, quality, toxicity, warc
+from . import bpe, decontamination, filter_audit, language, language_model, licenses, near_duplicates, packing, passages, phrases, quality, toxicity, warc
 from .samples import fold
 
 
@@ -85,3 +85,18 @@ def score_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     scored = language_model.score_texts(docs.withColumn("held_out", held_out), ~held_out, tokenizer, ["doc_id", "held_out"])
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def find_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of every language whose words hold together most firmly."""
+    return phrases.find_collocations(_table(spark, sf_dir, "documents"))
+
+
+def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    return packing.pack_documents(_table(spark, sf_dir, "documents"), word_tokenizer(), ["doc_id"])
+
+
+def audit_filters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove in each order in which they can be applied."""
+    return filter_audit.audit_filters(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
