@@ -28,8 +28,8 @@ from .bpe import encoder
 WINDOW = 4096
 #: Cost of a cut, in tokens of padding: between documents, after a sentence, elsewhere.
 WHOLE, SENTENCE, BROKEN = 0, 4, 24
-#: Sentences longer than this may be cut at any token.
-LONG_SENTENCE = 128
+#: Sentences of more tokens than this may be cut after every ``STEP`` tokens.
+LONG_SENTENCE, STEP = 128, 16
 #: Windows packed at a time: bounds a task's memory and the work of choosing cuts.
 BLOCK = 64
 MARKS = [".", "!", "?", "...", "…", '."', '!"', '?"', ".)", "。", "！", "？", "।", "؟"]
@@ -102,22 +102,20 @@ class Packer:
 
     def _places(self) -> tuple[list[int], list[int]]:
         """Where the waiting tokens may be cut, and the cost of each cut."""
-        places, costs, at = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)], 0
-        for _, ids, done in self.waiting:
-            ends = np.flatnonzero(self.closes[ids[done:-1]]) + 1
-            bounds = np.concatenate([[0], ends, [len(ids) - done]])
-            cost = np.full(len(bounds) - 1, SENTENCE)
-            cost[-1] = WHOLE
-            gaps = np.diff(bounds)
-            within = [np.arange(bounds[i] + 1, bounds[i + 1]) for i in np.flatnonzero(gaps > min(LONG_SENTENCE, self.window))]
-            cuts = np.concatenate([bounds[1:], *within])
-            cost = np.concatenate([cost, np.full(len(cuts) - len(cost), BROKEN)])
-            order = np.argsort(cuts, kind="stable")
-            keep = np.diff(cuts[order], prepend=0) > 0
-            places.append(cuts[order][keep] + at)
-            costs.append(cost[order][keep])
-            at += len(ids) - done
-        return np.concatenate(places).tolist(), np.concatenate(costs).tolist()
+        parts = [ids[done:] for _, ids, done in self.waiting]
+        ends = np.cumsum([len(part) for part in parts])
+        closes = self.closes[np.concatenate(parts)]
+        closes[ends - 1] = True
+        places = np.flatnonzero(closes) + 1
+        costs = np.full(len(places), SENTENCE)
+        costs[np.searchsorted(places, ends)] = WHOLE
+        begins = np.append(0, places[:-1])
+        within = [np.arange(begins[i] + STEP, places[i], STEP) for i in np.flatnonzero(places - begins > LONG_SENTENCE)]
+        if within:
+            cuts = np.concatenate(within)
+            before = np.searchsorted(places, cuts)
+            places, costs = np.insert(places, before, cuts), np.insert(costs, before, BROKEN)
+        return [0, *places.tolist()], [0, *costs.tolist()]
 
     def pack(self, last: bool) -> Iterator[tuple]:
         """(document, start, length, CRC-32, tokens of the document, sequence, offset) of every piece that is settled."""
@@ -141,7 +139,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, keep: list[str], end_id: int
 
     Each document's ids are followed by ``end_id``, so a null or empty text is one
     token. Sequences hold documents of one partition in their order; nothing is
-    shuffled. A sequence's id starts with its partition's number.
+    shuffled. A sequence's id starts with its partition's number. ``window`` is at
+    least ``LONG_SENTENCE``. Repeated rows are packed once each.
     """
     chosen = docs.select(*[docs[f"`{c}`"] for c in keep], docs["text"].cast("string").alias("__text"))
     added = StructType.fromDDL(PIECES)
