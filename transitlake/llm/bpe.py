@@ -21,6 +21,8 @@ from .texts import map_texts
 
 # Control characters that mark, inside the encoder only, the end of a word and a cut within one.
 WORD_END, CUT = "\0", "\1"
+#: Words whose ids an encoder remembers; it starts anew when it holds more.
+REMEMBERED = 1 << 18
 
 
 class FragmentEncoder:
@@ -62,6 +64,10 @@ class FragmentEncoder:
                 continue
             self.ids[len(ranks)] = vocab[token]
             ranks[body + WORD_END.encode() * ended] = len(ranks)
+        # Every byte has a token with the end mark, so the last token of a word always carries it.
+        self.ended = np.zeros(len(ranks) + 2, bool)
+        self.ended[[rank for token, rank in ranks.items() if token.endswith(WORD_END.encode())]] = True
+        self.known: dict[str, bytes] = {}
         self.inside[:, 0] = True
         self.marks = len(ranks)
         ranks |= {WORD_END.encode(): self.marks, CUT.encode(): self.marks + 1}
@@ -80,8 +86,21 @@ class FragmentEncoder:
         words = self.words.findall(plain)
         if not words:
             return np.zeros(0, "<u4")
+        new = list(set(words).difference(self.known))
+        if new:
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+                new = list(set(words))
+            self.known.update(zip(new, self._encode_words(new)))
+        return np.frombuffer(b"".join([self.known[word] for word in words]), "<u4")
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, all encoded at once."""
         found = self.ranked.encode_to_numpy(self._cut(WORD_END.join(words) + WORD_END), disallowed_special=())
-        return self.ids[found[found < self.marks]]
+        found = found[found < self.marks]
+        ids = self.ids[found].tobytes()
+        ends = (4 * (np.flatnonzero(self.ended[found]) + 1)).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     def _cut(self, marked: str) -> str:
         """Mark the pairs of bytes that no token holds, except where a word ends anyway."""
