@@ -2,8 +2,10 @@
 
 import base64
 import hashlib
+import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -101,7 +103,7 @@ def test_near_duplicates_form_classes(spark):
 
 
 def test_all_similar_texts_of_a_bucket_are_linked(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "sketch", lambda text: [7])  # All texts share one bucket and no other.
+    monkeypatch.setattr(near_duplicates, "sketch", lambda text, *sizes: [7])  # All texts share one bucket and no other.
     texts = [" ".join(edited(words(i // 2, 200), 90, 20 + i)) for i in range(10)]
     classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.group_near_duplicates(table(spark, texts)).collect()}
     assert classes == {i: i // 2 * 2 for i in range(10)}
@@ -122,7 +124,7 @@ def test_repeated_lines_align_with_any_occurrence():
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_longest_alignment_matches_brute_force(seed):
+def test_longest_alignment_matches_brute_force(seed, monkeypatch):
     r = random.Random(seed)
     a, b = ([r.randrange(2 + 3 * seed) for _ in range(r.randint(0, 60))] for _ in range(2))
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
@@ -130,6 +132,36 @@ def test_longest_alignment_matches_brute_force(seed):
         for j, y in enumerate(b):
             best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
     assert near_duplicates.longest_alignment(a, b) == best[-1][-1]
+    monkeypatch.setattr(near_duplicates, "TILE", 7)
+    for needed in range(min(len(a), len(b)) + 1):
+        found = near_duplicates.longest_alignment(a, b, needed)
+        assert found == best[-1][-1] if best[-1][-1] >= needed else found < needed
+
+
+def test_long_repeating_texts_align_in_bounded_memory():
+    line = words(9, 50)
+    long = line * 4000  # Two texts of over 1 MB.
+    tracemalloc.start()
+    assert near_duplicates.similarity(" ".join(long), " ".join(long[:-5000])) > 0.95
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+
+
+def test_copies_of_one_original_are_found_like_by_brute_force(spark):
+    original = words(11, 200)
+    texts = [" ".join(original)]
+    for i in range(150):  # Each copy changes other words, so most copies differ more from each other than from the original.
+        r = random.Random(i)
+        changed = set(r.sample(range(200), r.randint(1, 9)))
+        texts.append(" ".join(words(5000 + 200 * i + k, 1)[0] if k in changed else w for k, w in enumerate(original)))
+    parent = list(range(len(texts)))
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        if parent[i] != parent[j] and near_duplicates.similarity(texts[i], texts[j]) >= near_duplicates.SIMILAR:
+            low, high = sorted((parent[i], parent[j]))
+            parent = [low if p == high else p for p in parent]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.group_near_duplicates(table(spark, texts)).collect()}
+    linked = [i for i, p in enumerate(parent) if p != i]
+    assert sum(found[i] == parent[i] for i in linked) >= 0.98 * len(linked) and all(found[i] in (i, parent[i]) for i in found)
 
 
 def test_components(spark):
