@@ -22,6 +22,7 @@ from transitlake.plans.cleaning import clean_table, rejected_rows
 from transitlake.plans.feed import Feed
 from transitlake.plans.specs import FEED_TABLES, SPECS
 from transitlake.session import new_run_dir
+from transitlake.sources.keyed_table import KeyedTable
 from transitlake.sources.tables import write_table
 
 DEFAULT_STOP = "80000000000"
@@ -500,3 +501,25 @@ def ingest_archives_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     stream_archives.run_archive_ingest(
         _stream_of(spark, feed_dir, "feed_archives"), f"{run}/out", f"{run}/checkpoint")
     return stream_archives.archive_ingest_report(spark, f"{run}/out")
+
+
+def _apply_call_changes(spark: SparkSession, feed_dir: str, run: str):
+    """Stream the timed changes over the cleaned calls; return the table of current calls."""
+    stream_calls.run_call_changes(
+        _clean(spark, feed_dir).stop_times, _stream_of(spark, feed_dir, "stop_time_changes"), f"{run}/out", f"{run}/checkpoint")
+    return stream_calls.current_calls_table(spark, f"{run}/out")
+
+
+def current_calls_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The timetable's calls with all timed changes and cancellations applied."""
+    return _apply_call_changes(spark, feed_dir, new_run_dir(spark, "call-changes")).read()
+
+
+def publish_call_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Publish the calls, apply the timed changes, and write only the documents that differ."""
+    run = new_run_dir(spark, "call-changes")
+    calls = _apply_call_changes(spark, feed_dir, run)
+    planned, current = (collections.documents(df.drop("change_id"), "stop_times") for df in (calls.read(before=1), calls.read()))
+    published = KeyedTable(spark, f"{run}/published/stop_times", planned.schema, ["_id"], fmt="json")
+    published.bring_to(planned)
+    return published.bring_to(current)
