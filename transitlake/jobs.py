@@ -14,13 +14,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.plans import calendar, calls, cleaning, geo, imputation, lookups, network, quality, refresh, routing
+from transitlake.plans import calendar, calls, cleaning, geo, imputation, lookups, merging, network, profile, quality, refresh, routing, supply
 from transitlake.sources import archives, collections, feed_csv
 from transitlake.streaming import archives as stream_archives
 from transitlake.streaming import calls as stream_calls
 from transitlake.plans.cleaning import clean_table, rejected_rows
 from transitlake.plans.feed import Feed
 from transitlake.plans.specs import FEED_TABLES, SPECS
+from transitlake.plans.trip_documents import TRIP_DOCUMENT, trip_documents
 from transitlake.session import new_run_dir
 from transitlake.sources.keyed_table import KeyedTable
 from transitlake.sources.tables import write_table
@@ -523,3 +524,31 @@ def publish_call_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     published = KeyedTable(spark, f"{run}/published/stop_times", planned.schema, ["_id"], fmt="json")
     published.bring_to(planned)
     return published.bring_to(current)
+
+
+# --- planning and whole deliveries ----------------------------------------------------
+
+def service_supply_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return supply.service_supply_report(feed.trips, feed.routes, calls.trip_durations(feed.stop_times), _dates(feed))
+
+
+def platform_conflicts_on_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return supply.platform_conflicts(timetable_on_date(spark, feed_dir))
+
+
+def profile_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return profile.profile_feed(Feed.read_raw(spark, feed_dir), FEED_TABLES)
+
+
+def publish_trip_documents(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Publish one document per trip and return the collection as read back."""
+    feed, path = _clean(spark, feed_dir), new_run_dir(spark, "publish") + "/trip_documents"
+    collections.write_collection(trip_documents(feed.trips, feed.routes, feed.stop_times, feed.stops), path)
+    return collections.read_collection(spark, path, TRIP_DOCUMENT)
+
+
+def merge_delivered_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Merge all delivered feeds into one network and return its calls."""
+    merged = merging.merge_archives(spark, _archives(spark, feed_dir), new_run_dir(spark, "merge"))
+    return merging.calls_with_names(merged["stop_times"], merged["trips"], merged["stops"])
