@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from transitlake.llm import bpe, decontamination, language, licenses, near_duplicates, passages, quality, queries, toxicity, warc
+from transitlake.llm import bpe, decontamination, language, licenses, near_duplicates, passages, quality, queries, samples, toxicity, warc
 from transitlake.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string, key int"
@@ -182,6 +182,20 @@ def test_repeated_passages_are_cut_once(spark):
     assert [found[i]["text"] for i in range(4, 8)] == texts[4:]
 
 
+def test_passages_keep_columns_of_any_name(spark):
+    shared = " ".join(words(7, 80))
+    docs = table(spark, [shared, shared, None]).withColumnsRenamed({"row": "again", "key": "text_"})
+    found = passages.remove_repeated_passages(docs)
+    assert found.columns == [*docs.columns, "removed_words"] and {r["again"] for r in found.collect()} == {"clash"}
+
+
+def test_samples_take_the_commonest_label_of_equal_texts(spark):
+    docs = table(spark, ["a", "a", "a", "b", "b", None, "", "c" * 9])
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 1), (3, 1), (4, 0), (5, 1), (7, 1)], "doc_id long, toxic int")
+    assert {tuple(r) for r in samples.fitting_rows(docs, 10, 8, ["text", "toxic"], labels)} == {("a", 1), ("b", 0)}
+    assert len(samples.fitting_rows(docs, 1, 8, ["text"])) == 1
+
+
 def test_chunks_that_stood_apart_are_no_passage(spark):
     data, places, *_ = passages.chunks(" ".join(words(8, 400)) + " ")
     parts = [data[a:b].decode() for a, b in places]

@@ -111,14 +111,18 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def fit_language_model(labelled: DataFrame, rows: int = 4000, longest: int = 8000, windows_per_text: int = 6) -> ByteConvNet | None:
-    """Fit on at most ``rows`` texts with a known ``lang``; None if there are none."""
+    """Fit on at most ``rows`` texts with a known ``lang``; None if there are none.
+
+    Each gives up to ``windows_per_text`` windows, spread from its start to its end.
+    """
     sample = fitting_rows(labelled.where("lang is not null and text is not null"), rows, longest, ["text", "lang"])
     if not sample:
         return None
     labels = sorted({r["lang"] for r in sample})
     x, y = [], []
     for r in sample:
-        w = windows(r["text"])[:windows_per_text]
+        w = windows(r["text"])
+        w = w[np.unique(np.linspace(0, len(w) - 1, windows_per_text).astype(int))]
         x.append(w)
         y += [labels.index(r["lang"])] * len(w)
     net = ByteConvNet(labels)

@@ -124,7 +124,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", least_words:
     """
     names = docs.columns
     again = repeated_spans(docs, key, least_words)
-    joined = docs.withColumn("__row", _row(docs, key)).join(again.withColumnRenamed("row", "__row"), "__row", "left")
+    joined = docs.withColumn("__row", _row(docs, key)).join(again.toDF("__row", "__again"), "__row", "left")
 
     @F.pandas_udf("text string, removed_words long")
     def cut(texts, repeats):
@@ -133,6 +133,6 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", least_words:
         found = [(t, 0) if t is None or r is None else cut_passages(t, {x["number"]: x["digest"] for x in r}, least_words) for t, r in zip(texts, repeats)]
         return pd.DataFrame(found, columns=["text", "removed_words"])
 
-    done = joined.withColumn("__cut", F.when(F.col("again").isNotNull(), cut(F.col("text").cast("string"), "again")))
-    text = F.when(F.col("again").isNull(), F.col("text")).otherwise(F.col("__cut.text")).alias("text")
+    done = joined.withColumn("__cut", F.when(F.col("__again").isNotNull(), cut(F.col("text").cast("string"), "__again")))
+    text = F.when(F.col("__again").isNull(), F.col("text")).otherwise(F.col("__cut.text")).alias("text")
     return done.select(*[text if c == "text" else F.col(f"`{c}`") for c in names], F.coalesce("__cut.removed_words", F.lit(0)).alias("removed_words"))

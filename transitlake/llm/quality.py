@@ -77,10 +77,11 @@ def _share(name: str) -> Column:
     return F.when(F.col(whole) > 0, F.greatest(F.col(part) - chance, F.lit(0)) / F.col(whole)).otherwise(0.0)
 
 
-def limits(measured: DataFrame, least_texts: int = 200, reach: float = 4.0) -> DataFrame:
+def limits(measured: DataFrame, shared_weight: int = 20, reach: float = 4.0) -> DataFrame:
     """One row per language and source with the largest share that passes, for each adaptive measure.
 
-    The limit is the upper quartile plus ``reach`` interquartile ranges. The
+    A limit is the upper quartile plus ``reach`` interquartile ranges. That of the
+    whole language weighs as much as ``shared_weight`` texts of the source. The
     result has as many rows as there are sources, however many texts they hold.
     """
     kinds = ["lang", "source"]
@@ -89,10 +90,12 @@ def limits(measured: DataFrame, least_texts: int = 200, reach: float = 4.0) -> D
     whole = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(s).alias(f"all_{s}") for s in SHARES])
     own = sketches.join(whole.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")))
 
-    def limit(s):
-        sketch = F.when(F.col("n") >= least_texts, F.col(s)).otherwise(F.col(f"all_{s}"))
+    def of(sketch):
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + reach * F.greatest(high - low, F.lit(LEAST_RANGE))).alias(f"max_{s}")
+        return high + reach * F.greatest(high - low, F.lit(LEAST_RANGE))
+
+    def limit(s):
+        return ((F.col("n") * of(s) + shared_weight * of(f"all_{s}")) / (F.col("n") + shared_weight)).alias(f"max_{s}")
 
     return own.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *map(limit, SHARES))
 

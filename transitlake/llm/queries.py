@@ -11,6 +11,7 @@ from transitlake.session import new_run_dir
 
 from . import bpe, decontamination, filter_audit, language, language_model, licenses, near_duplicates, packing, passages, phrases, quality, toxicity, warc
 from .samples import fold
+from .texts import stored
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -26,8 +27,7 @@ def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the documents is held out from learning."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 3) == 1
-    labels = _table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    grammar = toxicity.fit_grammar(docs.where(~held_out).join(labels, "doc_id"))
+    grammar = toxicity.fit_grammar(docs.where(~held_out), _table(spark, sf_dir, "labels"))
     return toxicity.score_toxicity(docs, grammar, ["doc_id"]).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -50,7 +50,9 @@ def scan_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measures of every document and whether it passes the base and the adaptive rules."""
-    judged = quality.judge(quality.with_measures(_table(spark, sf_dir, "documents"), ["doc_id", "lang", "source"]))
+    # A few numbers per text, stored so that no text is measured again for the limits.
+    measured = stored(quality.with_measures(_table(spark, sf_dir, "documents"), ["doc_id", "lang", "source"]), "quality")
+    judged = quality.judge(measured)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 

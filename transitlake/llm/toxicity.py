@@ -155,9 +155,9 @@ def learn_insults(texts: list[tuple[list, int]]) -> dict[str, float]:
     return chosen
 
 
-def fit_grammar(labelled: DataFrame, rows: int = 6000, longest: int = 8000) -> Grammar:
+def fit_grammar(docs: DataFrame, labels: DataFrame, rows: int = 6000, longest: int = 8000) -> Grammar:
     """Learn from at most ``rows`` texts with a ``toxic`` label of 0 or 1; without both labels, keep the general grammar."""
-    sample = fitting_rows(labelled.where("text is not null and toxic in (0, 1)"), rows, longest, ["text", "toxic"])
+    sample = fitting_rows(docs, rows, longest, ["text", "toxic"], labels.select("doc_id", "toxic").where("toxic in (0, 1)"))
     learned = learn_insults(_distinct([(WORD.findall(r["text"].lower()), r["toxic"]) for r in sample]))
     general = Grammar()
     words = general.words | {p[:-1]: (INSULT, min(1.5, w / 4)) for p, w in learned.items() if p[-1] == " "}
