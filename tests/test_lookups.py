@@ -94,3 +94,11 @@ def test_lookups_of_many_keys(spark, feed):
     assert at_stops.count() == sum(lookups.stop_timetable(feed.stop_times, s).count() for s in wanted)
     routes = feed.trips.select("route_id").distinct().limit(2)
     assert lookups.trips_of_route(feed.trips, routes).select("route_id").distinct().count() == 2
+
+
+def test_strict_lookup_names_the_unknown_keys(spark, feed):
+    known = feed.stop_times.select("trip_id").limit(1).collect()[0][0]
+    keys = spark.createDataFrame([(known,), ("no such trip",), (None,)], "trip_id string")
+    with pytest.raises(LookupError, match="no such trip"):
+        lookups.trip_timetable_strict(feed.stop_times, keys)
+    assert lookups.trip_timetable_strict(feed.stop_times, keys.limit(1)).count() > 0

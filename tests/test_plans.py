@@ -23,3 +23,13 @@ def test_cleaner_has_one_exchange_and_no_python(spark, table):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_repeated_calls_are_cut_before_the_shuffle(spark):
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/stop_times.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(clean_table(raw, "stop_times"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "WindowGroupLimit" in plan.split("Exchange hashpartitioning")[1]

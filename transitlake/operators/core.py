@@ -134,6 +134,15 @@ def row_hash(df: DataFrame) -> Column:
     return key_hash(*df.columns)
 
 
+#: Column metadata that marks a column which the delivered table lacked.
+ABSENT = "absent"
+
+
+def lacks_any(df: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether a column is missing from ``df``, or was added as NULL because the delivered table lacked it."""
+    return any(c not in df.columns or df.schema[c].metadata.get(ABSENT) for c in columns)
+
+
 def add_id(df: DataFrame, id_key: Sequence[str] | None, name: str = "_id") -> DataFrame:
     """Add the deterministic document id computed from ``id_key``.
 
@@ -141,7 +150,7 @@ def add_id(df: DataFrame, id_key: Sequence[str] | None, name: str = "_id") -> Da
     order are hashed instead.
     """
     cols = list(id_key or [])
-    if not cols or any(c not in df.columns for c in cols):
+    if not cols or lacks_any(df, cols):
         return df.withColumn(name, row_hash(df))
     return df.withColumn(name, key_hash(*cols))
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlake.functions.columns import coerce
-from transitlake.operators.core import dedup_by_key
+from transitlake.operators.core import ABSENT, dedup_by_key
 from transitlake.plans.specs import SPECS, TableSpec
 
 REJECT = "__reject_reason"
@@ -54,9 +54,13 @@ def normalise(df: DataFrame, spec: TableSpec, scope: Sequence[str] = ()) -> Data
     cols: list[Column] = [F.col(c) for c in scope]
     for name, dtype in spec.columns:
         target = _dtype(dtype)
-        c = coerce(F.col(name), src[name], target) if name in src else F.lit(None).cast(target)
         fn = spec.normalise.get(name)
-        cols.append((fn(c) if fn else c).alias(name))
+        if name in src:
+            c = coerce(F.col(name), src[name], target)
+            cols.append((fn(c) if fn else c).alias(name))
+        else:
+            # Marked, so that document ids are made as if the column weren't there.
+            cols.append(F.lit(None).cast(target).alias(name, metadata={ABSENT: True}))
     known = set(spec.names) | set(spec.drop) | set(scope)
     cols += [F.col(c) for c in df.columns if c not in known]
     return df.select(*cols)
@@ -86,8 +90,6 @@ def deduplicate(df: DataFrame, spec: TableSpec, scope: Sequence[str] = ()) -> Da
     """One row per key (smallest remaining columns first) or per distinct row."""
     if spec.key is None:
         return df.distinct()
-    if spec.cluster_by:
-        df = df.repartition(*scope, *spec.cluster_by)
     return dedup_by_key(df, list(scope) + list(spec.key))
 
 
@@ -109,64 +111,6 @@ def rejected_rows(df: DataFrame, spec: TableSpec | str, scope: Sequence[str] = (
     return checked.filter(F.col("reason").isNotNull()).select(*scope, "__raw.*", "reason")
 
 
-def clean_agency(df: DataFrame) -> DataFrame:
-    """One row per agency id; names trimmed, languages lower-cased, phone dropped.
-
-    There is no null check, so rows with a NULL id collapse to one kept row.
-    """
-    return clean_table(df, "agency")
-
-
-def clean_routes(df: DataFrame) -> DataFrame:
-    """Require a route id; one row per id; route type as integer; names trimmed."""
-    return clean_table(df, "routes")
-
-
-def clean_trips(df: DataFrame) -> DataFrame:
-    """Require trip, route and service ids; one row per trip id; direction as integer."""
-    return clean_table(df, "trips")
-
-
-def clean_stops(df: DataFrame) -> DataFrame:
-    """Require an id and valid coordinates; upper-case names; one row per stop id."""
-    return clean_table(df, "stops")
-
-
-def clean_stop_times(df: DataFrame) -> DataFrame:
-    """Require trip, stop and sequence; valid clock texts; one row per trip and sequence."""
-    return clean_table(df, "stop_times")
-
-
-def clean_calendar(df: DataFrame) -> DataFrame:
-    """Require an id and an ordered date range; one row per service id."""
-    return clean_table(df, "calendar")
-
-
-def clean_calendar_dates(df: DataFrame) -> DataFrame:
-    """Require service and a real date; type 1 or 2; distinct rows."""
-    return clean_table(df, "calendar_dates")
-
-
-def clean_transfers(df: DataFrame) -> DataFrame:
-    """Require both stops; one row per directed stop pair; types as integers."""
-    return clean_table(df, "transfers")
-
-
-def clean_feed_info(df: DataFrame) -> DataFrame:
-    """Trim publisher, lower-case language, parse dates, then drop exact repeats."""
-    return clean_table(df, "feed_info")
-
-
-def clean_translations(df: DataFrame) -> DataFrame:
-    """Remove exact repeated rows only."""
-    return clean_table(df, "translations")
-
-
-def clean_stop_time_overrides(df: DataFrame) -> DataFrame:
-    """Remove exact repeated rows only."""
-    return clean_table(df, "stop_time_overrides")
-
-
 def keep_basic_route_types(routes: DataFrame) -> DataFrame:
     """Opt-in rule: keep cleaned routes whose type is 0-7, 11 or 12."""
     return routes.filter(F.col("route_type").isin(0, 1, 2, 3, 4, 5, 6, 7, 11, 12))

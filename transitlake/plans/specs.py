@@ -37,10 +37,6 @@ class TableSpec:
     drop: tuple[str, ...] = ()
     # Whether a CLEAN write may replace the stored table's schema.
     schema_may_change: bool = False
-    # Leading key columns to hash-partition on for deduplication. Partitioning
-    # on a prefix of the key still groups every key, and later per-prefix work
-    # (per-trip windows over calls) reuses the partitioning without a shuffle.
-    cluster_by: tuple[str, ...] | None = None
 
     @property
     def names(self) -> list[str]:
@@ -117,7 +113,6 @@ STOP_TIMES = TableSpec(
     checks=(("bad_time", lambda: is_valid_clock("arrival_time") & is_valid_clock("departure_time")),),
     key=("trip_id", "stop_sequence"),
     id_key=("trip_id", "stop_id", "stop_sequence"),
-    cluster_by=("trip_id",),
 )
 
 CALENDAR = TableSpec(

@@ -12,18 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from transitlake.plans.specs import FEED_TABLES
-
-
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan a stored table."""
-    return spark.read.format(fmt).load(path)
-
-
-def read_feed(spark: SparkSession, root: str, tables=FEED_TABLES, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Read the feed tables stored as ``<root>/<table>.<fmt>``."""
-    return {t: spark.read.format(fmt).load(f"{root}/{t}.{fmt}") for t in tables}
-
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme of the file system that Spark reads it from."""
@@ -38,6 +26,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path pattern."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p))
+
+
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet"):
     """The schema of the table stored at ``path``, or None when there is none."""
     if not path_exists(spark, path):
@@ -81,6 +75,21 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     write_table(df, path, fmt, allow_schema_change=True)
 
 
-def has_archive_rows(spark: SparkSession, path: str) -> bool:
+def has_archive_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """Whether a table partitioned by archive exists and holds any row; an empty one has no schema to infer."""
-    return path_exists(spark, path) and not spark.read.schema("archive_id bigint").parquet(path).isEmpty()
+    return path_exists(spark, path) and not spark.read.schema("archive_id bigint").format(fmt).load(path).isEmpty()
+
+
+def empty_partitions_without_rows(rows: DataFrame, archive_ids: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Empty the partitions of those archives that have rows stored under ``path`` from an earlier delivery and none now.
+
+    A dynamic overwrite only replaces partitions that get new rows.
+    """
+    spark = rows.sparkSession
+    if not has_archive_rows(spark, path, fmt):
+        return
+    earlier = spark.read.schema("archive_id bigint").format(fmt).load(path).select("archive_id").distinct()
+    emptied = earlier.join(archive_ids, "archive_id", "left_semi").join(rows.select("archive_id"), "archive_id", "left_anti")
+    nothing = spark.createDataFrame([], rows.drop("archive_id").schema)
+    for r in emptied.toLocalIterator():
+        nothing.write.format(fmt).mode("overwrite").save(f"{path}/archive_id={r['archive_id']}")
