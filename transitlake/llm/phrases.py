@@ -79,8 +79,8 @@ def hashed_words(lang: str, block: bytes) -> tuple[np.ndarray, np.ndarray]:
         values *= scrambled(np.arange(1, lengths.max() + 1, dtype=np.uint64))[within] | np.uint64(1)
         hashes[at:upto] = np.add.reduceat(values, first)
         at = upto
-    salt = np.uint64(zlib.crc32(lang.encode()) + 1)
-    return scrambled(hashes + salt * np.uint64(0x9E3779B97F4A7C15)), np.searchsorted(np.flatnonzero(breaks), starts)
+    salt = np.uint64((zlib.crc32(lang.encode()) + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    return scrambled(hashes + salt), np.searchsorted(np.flatnonzero(breaks), starts)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
