@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import data_dir
 from transitlake import jobs
 from transitlake.plans import lookups
 from transitlake.plans.cleaning import clean_table
-from transitlake.plans.feed import Feed
+from transitlake.plans.feed import Feed, clean_feed_from
 
 STOPS = ("stop_id string, stop_code string, stop_name string, stop_desc string, stop_lat string, stop_lon string, "
          "zone_id string, stop_url string, location_type int, parent_station string, platform_code string")
@@ -102,3 +103,22 @@ def test_strict_lookup_names_the_unknown_keys(spark, feed):
     with pytest.raises(LookupError, match="no such trip"):
         lookups.trip_timetable_strict(feed.stop_times, keys)
     assert lookups.trip_timetable_strict(feed.stop_times, keys.limit(1)).count() > 0
+
+
+def test_a_log_of_requests_is_answered_like_single_lookups(spark, tmp_root):
+    feed = clean_feed_from(spark, data_dir("sf0.001"))
+    stop = str(feed.transfers.agg(F.min("from_stop_id")).first()[0])
+    trip = lookups.first_trip_id(feed.trips)
+    keys = {"stop_by_id": [stop, f" {stop}", "", None], "stop_timetable": [stop, "none"], "transfers_from_stop": [stop, f" +{stop}.0 ", "x", ""],
+            "trip_timetable_strict": [trip, trip.lower()], "trip_itinerary": [trip, "none"], "unknown_lookup": [stop]}
+    log = spark.createDataFrame([(n, k) for n, ks in keys.items() for k in ks * 2], "lookup string, key string")
+    got = {(r.lookup, r.key): (r.status, r.records) for r in lookups.answer_requests(log, feed, tmp_root).collect()}
+    calls, stops, walks = (df.count() for df in (lookups.trip_timetable(feed.stop_times, trip), lookups.stop_timetable(feed.stop_times, stop), lookups.transfers_from_stop(feed.transfers, stop)))
+    none = (404, 0)
+    assert calls and stops and walks and got == {
+        ("stop_by_id", stop): (200, 1), ("stop_by_id", f" {stop}"): none, ("stop_by_id", ""): none,
+        ("stop_timetable", stop): (200, stops), ("stop_timetable", "none"): none,
+        ("transfers_from_stop", stop): (200, walks), ("transfers_from_stop", f" +{stop}.0 "): (200, walks), ("transfers_from_stop", "x"): none, ("transfers_from_stop", ""): none,
+        ("trip_timetable_strict", trip): (200, calls), ("trip_timetable_strict", trip.lower()): none,
+        ("trip_itinerary", trip): (200, lookups.trip_itinerary(feed.stop_times, feed.stops, trip).count()), ("trip_itinerary", "none"): (200, 0)}
+    assert set(spark.read.parquet(f"{tmp_root}/stop_timetable").columns) >= {"lookup", "key", "trip_id", "stop_id"}

@@ -14,7 +14,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.plans import calendar, calls, cleaning, geo, imputation, lookups, merging, network, profile, quality, refresh, routing, supply
+from transitlake.plans import calendar, calls, cleaning, disruptions, geo, imputation, lookups, merging, network, profile, quality, refresh
+from transitlake.plans import rotations, routing, splitting, supply
 from transitlake.sources import archives, collections, feed_csv
 from transitlake.streaming import archives as stream_archives
 from transitlake.streaming import calls as stream_calls
@@ -186,6 +187,12 @@ def stop_by_id(spark: SparkSession, feed_dir: str) -> DataFrame:
     return lookups.stop_by_id(_clean(spark, feed_dir).stops, DEFAULT_STOP)
 
 
+def stops_by_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stops that call overrides name."""
+    feed = _clean(spark, feed_dir)
+    return lookups.stop_by_id(feed.stops, feed.stop_time_overrides)
+
+
 def trips_of_route(spark: SparkSession, feed_dir: str) -> DataFrame:
     return lookups.trips_of_route(_clean(spark, feed_dir).trips, DEFAULT_ROUTE)
 
@@ -311,6 +318,11 @@ def service_span(spark: SparkSession, feed_dir: str) -> DataFrame:
     return calendar.service_span(_dates(_clean(spark, feed_dir)))
 
 
+def service_calendar_anomalies(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return calendar.service_calendar_anomalies(feed.calendar, feed.calendar_dates)
+
+
 def trips_without_service_days(spark: SparkSession, feed_dir: str) -> DataFrame:
     feed = _clean(spark, feed_dir)
     return calendar.trips_without_service_days(feed.trips, _dates(feed))
@@ -356,6 +368,12 @@ def vehicle_block_chains(spark: SparkSession, feed_dir: str) -> DataFrame:
     return calendar.vehicle_block_chains(feed.trips, calls.trip_durations(feed.stop_times))
 
 
+def vehicle_rotations_on_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    services = calendar.services_on(feed.calendar, feed.calendar_dates, DEFAULT_DATE)
+    return rotations.vehicle_rotations(feed.trips, feed.routes, feed.stop_times, services)
+
+
 # --- quality reports ----------------------------------------------------------
 
 def document_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -442,6 +460,11 @@ def stop_pagerank(spark: SparkSession, feed_dir: str) -> DataFrame:
     return network.stop_pagerank(_clean(spark, feed_dir).stop_times)
 
 
+def stop_pagerank_by_route_type(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return network.stop_pagerank_by_route_type(feed.stop_times, feed.trips, feed.routes)
+
+
 def shortest_travel_times_from_stop(spark: SparkSession, feed_dir: str) -> DataFrame:
     feed = _clean(spark, feed_dir)
     return network.shortest_travel_times_from_stop(feed.stop_times, feed.transfers, DEFAULT_STOP)
@@ -455,6 +478,14 @@ def earliest_arrival_from_stop(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def fewest_transfers_between_stops(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The legs of the journey to the stop that is hardest to reach."""
+    feed = _clean(spark, feed_dir)
+    return routing.journey_with_fewest_transfers(
+        feed.stop_times, feed.trips, feed.calendar, feed.calendar_dates, feed.transfers,
+        DEFAULT_STOP, DEFAULT_DATE, DEFAULT_START)
+
+
+def fewest_transfers_to_all_stops(spark: SparkSession, feed_dir: str) -> DataFrame:
     feed = _clean(spark, feed_dir)
     return routing.fewest_transfers_between_stops(
         feed.stop_times, feed.trips, feed.calendar, feed.calendar_dates, feed.transfers,
@@ -516,6 +547,19 @@ def current_calls_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _apply_call_changes(spark, feed_dir, new_run_dir(spark, "call-changes")).read()
 
 
+def call_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write the table of all versions of each call and return it."""
+    path = new_run_dir(spark, "call-history")
+    write_table(disruptions.call_history(_clean(spark, feed_dir).stop_times, _raw(spark, feed_dir, "stop_time_changes")), path)
+    return spark.read.parquet(path)
+
+
+def missed_connections_on_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feed = _clean(spark, feed_dir)
+    return disruptions.missed_connections(
+        transfer_connections_on_date(spark, feed_dir), feed.transfers, feed.stop_times, current_calls_stream(spark, feed_dir))
+
+
 def publish_call_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Publish the calls, apply the timed changes, and write only the documents that differ."""
     run = new_run_dir(spark, "call-changes")
@@ -552,3 +596,8 @@ def merge_delivered_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Merge all delivered feeds into one network and return its calls."""
     merged = merging.merge_archives(spark, _archives(spark, feed_dir), new_run_dir(spark, "merge"))
     return merging.calls_with_names(merged["stop_times"], merged["trips"], merged["stops"])
+
+
+def split_feed_by_agency(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write a complete feed for each operator and count the rows of its tables."""
+    return splitting.split_feed(spark, _clean(spark, feed_dir), new_run_dir(spark, "split"))

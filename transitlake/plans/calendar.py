@@ -31,6 +31,12 @@ def _weekday_flag(date_col) -> F.Column:
     return F.element_at(F.array(*[F.col(c) for c in WEEKDAY_FLAGS]), F.dayofweek(date_col))
 
 
+def _on_pattern() -> F.Column:
+    """Whether ``date`` is a running day of the joined calendar row; false without one."""
+    in_range = (F.col("date") >= F.col("start_date")) & (F.col("date") <= F.col("end_date"))
+    return F.coalesce(in_range & (_weekday_flag("date") == 1), F.lit(False))
+
+
 def service_dates(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
     """Every (service_id, date) on which a service runs.
 
@@ -69,6 +75,13 @@ def service_span(dates: DataFrame) -> DataFrame:
     )
 
 
+def service_calendar_anomalies(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+    """One-day exceptions without effect on the weekly pattern: days added on
+    which the service runs anyway, and days removed on which it doesn't run."""
+    needless = F.when(F.col("exception_type") == 1, _on_pattern()).otherwise(~_on_pattern())
+    return calendar_dates.join(calendar, "service_id").filter(needless).select("service_id", "date", "exception_type")
+
+
 def trips_without_service_days(trips: DataFrame, dates: DataFrame) -> DataFrame:
     """Cleaned trips whose service never runs on any date."""
     return trips.join(dates.select("service_id"), "service_id", "left_anti").select(
@@ -121,10 +134,7 @@ def spread_over_service_dates(per_service: DataFrame, keys: list[str], values: l
     exc = calendar_dates.groupBy("service_id", "date").agg(
         F.max(F.col("exception_type") == 1).alias("added"), F.max(F.col("exception_type") == 2).alias("removed")
     )
-    on_pattern = F.coalesce(
-        (F.col("date") >= F.col("start_date")) & (F.col("date") <= F.col("end_date")) & (_weekday_flag("date") == 1),
-        F.lit(False),
-    )
+    on_pattern = _on_pattern()
     delta = (
         exc.join(calendar, "service_id", "left")
         .select("service_id", "date",

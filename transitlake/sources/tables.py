@@ -93,3 +93,19 @@ def empty_partitions_without_rows(rows: DataFrame, archive_ids: DataFrame, path:
     nothing = spark.createDataFrame([], rows.drop("archive_id").schema)
     for r in emptied.toLocalIterator():
         nothing.write.format(fmt).mode("overwrite").save(f"{path}/archive_id={r['archive_id']}")
+
+
+def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """The folders of a table partitioned by ``column``: value as written in the folder's name -> path."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*")
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return {f.getPath().getName().split("=", 1)[1]: f.getPath().toString() for f in found or []}
+
+
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder that this run has written its final path."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(target).getParent())
+    if fs.exists(path(target)) or not fs.rename(path(source), path(target)):
+        raise FileExistsError(f"cannot move {source} to {target}")
