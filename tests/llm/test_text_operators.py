@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import os
 import random
+import time
 import tracemalloc
 
 import numpy as np
@@ -63,6 +64,25 @@ def test_licenses(spark):
     assert r[0]["labels"] == "apache-2,mit" and r[1]["labels"] == "lgpl-2.1" and r[3]["labels"] == "" and r[4]["score"] == 0
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("SPDX-License-Identifier: MIT", "mit"), ("SPDX-License-Identifier: Apache-2.0", "apache-2"), ("SPDX-License-Identifier: BSD-3-Clause", "bsd-3-clause"),
+    ("SPDX-License-Identifier: GPL-3.0-or-later", "gpl-3"), ("Licensed under GPLv3.", "gpl-3"), ("LGPLv2.1", "lgpl-2.1"), ("LGPLv2.1 or AGPL v3", "agpl-3,lgpl-2.1"),
+    ("Licensed under Apache 2.0", "apache-2"), ("distributed under the BSD license", "bsd"), ("released under the terms of the MIT license", "mit"),
+    ("An Apache flew under the bridge to MIT", ""), ("GNU Lesser General Public License", "lgpl"), ("licensed under the Foo license", "other"),
+])
+def test_licenses_as_people_write_them(text, labels):
+    words = b" " + b" ".join(text.encode().translate(licenses._TO_WORDS).split()) + b" "
+    assert ",".join(sorted({label for _, _, label, _ in licenses.detect(words, licenses.build_rules())})) == labels
+
+
+def test_license_scan_of_a_long_text_full_of_licenses(spark):
+    text = "Under the MIT License, or CC BY NC. " * 50_000
+    start = time.monotonic()
+    r = licenses.scan_licenses(table(spark, [text]), ["doc_id"]).first()
+    assert (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["labels"]) == (400_000, 100_000, 0, 399_997, "cc-by-nc,mit")
+    assert time.monotonic() - start < 60
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_repeated_words_match_brute_force(seed):
     r = random.Random(seed)

@@ -46,13 +46,16 @@ FAMILIES = [
     ("php license", "php", "php", "3.0 3.01"),
     ("do what the fuck you want to public license|wtfpl", "wtfpl", "wtfpl|fuck", "2"),
 ] + [(f"(?:bsd {n} clause|{n} clause bsd|{word} clause bsd)(?: license)?", f"bsd-{n}-clause", "bsd", "") for n, word in ((2, "two"), (3, "three"), (4, "four"))]
+FAMILIES.append(("bsd license", "bsd", "bsd", ""))
+# Names too common to count by themselves: they name a licence only where a text says that it is licensed.
+BARE = {"mit": "mit|expat", "apache": "apache", "bsd": "bsd", "isc": "isc", "zlib": "zlib", "postgresql": "postgresql", "artistic": "artistic", "php": "php"}
 # Creative Commons: every permitted set of conditions, in words and in short.
 _TERMS = {"by": "attribution", "nc": "non ?commercial", "nd": "no ?deriv(?:ative|atives|s)", "sa": "share ?alike"}
 for _terms in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd"):
     _long = " ".join(_TERMS[t] for t in _terms.split())
     FAMILIES.append((f"cc {_terms}|creative commons {_long}", f"cc-{_terms.replace(' ', '-')}", "cc|creative", "1.0 2.0 2.5 3.0 4.0"))
 
-# Ways to state a licence; the earlier, the surer. {n} is its name, {v} its version.
+# Ways to state a licence; the earlier, the surer. {n} is its name, {v} its version. The first two also take bare names.
 STATEMENTS = [
     ("spdx license identifier {n}(?: license)?(?: version)?{v}", 1.0),
     ("(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the terms of )?(?:the |an? )?(?:{n})(?: license)?(?: version)?{v}", 0.95),
@@ -82,13 +85,15 @@ class Rule:
 def build_rules() -> list[Rule]:
     """All rules, surest first; those with a version before those without."""
     rules = []
-    for way, confidence in STATEMENTS:
+    for place, (way, confidence) in enumerate(STATEMENTS):
         for versioned in (True, False):
             for name, label, keyword, versions in FAMILIES:
+                if place < 2 and label in BARE:
+                    name, keyword = f"{name}|{BARE[label]}", f"{keyword}|{BARE[label]}"
                 for v in versions.split() if versioned else [""]:
                     # "2" also reads 2.0; versions are separate words here: "2 0".
                     number = re.sub(r"\.", " ", v) + ("(?: 0)?" if v and "." not in v else "")
-                    text = way.replace("{n}", f"(?:{name})").replace("{v}", f" (?:v ?)?{number}" if v else "")
+                    text = way.replace("{n}", f"(?:{name})").replace("{v}", f"(?: ?v ?| ){number}" if v else "")
                     tag = label if not v or label.startswith("cc-") else f"{label}-{v.removesuffix('.0')}"
                     rules.append(Rule(re.compile(f" {text}(?= )".encode()), tag, tuple(keyword.encode().split(b"|")), confidence - 0.05 * (not versioned)))
     rules += [Rule(re.compile(f" (?:{t})(?= )".encode()), label, tuple(k.encode().split(b"|")), c) for t, label, k, c in OTHERS]
@@ -96,7 +101,7 @@ def build_rules() -> list[Rule]:
 
 
 # A text without any of these words states no licence that a rule knows.
-_GATE = re.compile(rb" (?:licen[cs]\w*|spdx|reserved|public domain|cc0?|unencumbered|hereby|permission|redistribution|[al]?gpl|gfdl|mpl|e?u?pl|cddl|osl|afl|asl|bsl|ofl|odbl|wtfpl|bsd|creative commons)(?= )")
+_GATE = re.compile(rb" (?:licen[cs]\w*|spdx|reserved|public domain|cc0?|unencumbered|hereby|permission|redistribution|(?:[al]?gpl|gfdl|mpl|e?u?pl|cddl|osl|afl|asl|bsl|ofl|odbl|wtfpl)(?:v\d+)?|bsd|creative commons)(?= )")
 
 
 # More bytes than any rule's match is long.
@@ -125,9 +130,13 @@ def detect(words: bytes, rules: list[Rule]) -> list[tuple[int, int, str, float]]
             if any(k in passage for k in rule.keywords):
                 found += [(order, m.start() + 1, m.end(), rule) for m in rule.pattern.finditer(passage)]
         kept: list[tuple[int, int, str, float]] = []
+        # Detections already taken, by stretch of text: none that holds another starts over a stretch before it.
+        taken: dict[int, list[tuple[int, int]]] = {}
         for _, a, b, rule in sorted(found, key=lambda f: (-f[3].confidence, f[1] - f[2], f[0])):
-            if not any(x <= a and b <= y for x, y, _, _ in kept):
+            stretch = a // _REACH
+            if not any(x <= a and b <= y for s in (stretch - 1, stretch) for x, y in taken.get(s, ())):
                 kept.append((a, b, rule.label, rule.confidence))
+                taken.setdefault(stretch, []).append((a, b))
         out += [(a + start, b + start, label, c) for a, b, label, c in sorted(kept)]
     return out
 
@@ -135,9 +144,11 @@ def detect(words: bytes, rules: list[Rule]) -> list[tuple[int, int, str, float]]
 def _phrase_places(words: bytes) -> list[tuple[int, str]]:
     places = []
     for phrase, label in PHRASES.items():
-        at = words.find(f" {phrase} ".encode())
+        at, counted, before = words.find(f" {phrase} ".encode()), 0, 0
         while at >= 0:
-            places.append((words.count(b" ", 0, at), label))
+            before += words.count(b" ", counted, at)
+            counted = at
+            places.append((before, label))
             at = words.find(f" {phrase} ".encode(), at + 1)
     return places
 
