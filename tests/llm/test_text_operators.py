@@ -236,6 +236,22 @@ def test_leaks_with_other_numbers(spark):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {2, 3, 4, 5}
 
 
+def test_items_of_names_and_numbers_are_found_when_copied(spark):
+    names = "Is 12 Anna Maria Smith 45 km 30 Peter Jones 7 Berlin 1999 Rome"
+    items = {1: names, 2: "Who wrote the Iliad first?", 3: "a b c d", 4: "12 13 14 15 16"}
+    filler = " ".join(words(21, 40))
+    texts = [f"{filler} {t} {filler}" for t in items.values()] + [names.replace("Anna", "Eva").replace("30", "31"), "who wrote, the iliad FIRST", "who wrote the iliad", "12 13 14 15 17"]
+    found = decontamination.find_leaks(table(spark, texts), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"], r["share"]) for r in found.collect()} == {(0, 1, 1.0), (1, 2, 1.0), (3, 4, 1.0), (5, 2, 1.0)}
+
+
+def test_every_item_is_found_when_copied_word_for_word(spark):
+    items = spark.read.parquet(f"{_dir('sf0.01')}/benchmark.parquet").where("size(split(trim(text), '[ \\\\s]+')) >= 5")
+    copies = items.selectExpr("item_id AS doc_id", f"concat('{' '.join(words(22, 9))} . ', text, ' . {' '.join(words(23, 9))}') AS text")
+    found = decontamination.find_leaks(copies, items).where("doc_id = item_id AND share > 0.8")
+    assert found.count() == items.count() > 0
+
+
 def test_grammar_scores_clauses_not_words():
     g = toxicity.Grammar()
     plain, aimed, reported = (g.findings(t) for t in ("What an idiot.", "You are an idiot.", "He said idiot."))
