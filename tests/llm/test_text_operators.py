@@ -10,9 +10,10 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from transitlake.llm import bpe, decontamination, language, licenses, near_duplicates, passages, quality, queries, samples, toxicity, warc
+from transitlake.llm import attention, bpe, decontamination, language, language_model, licenses, near_duplicates, passages, quality, queries, samples, toxicity, warc
 from transitlake.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string, key int"
@@ -296,3 +297,29 @@ def test_base_score_matches_brute_force(spark):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(read), sum(c > 0 for c in read), total)
         assert np.isclose(r["base_score"], np.log10((np.array(read) + 0.1) / (total + 0.1 * (distinct + 1))).sum())
         assert r["score"] < 0
+
+
+def test_the_model_predicts_unseen_text_better_than_word_counts(spark):
+    r = queries.score_language_model(spark, _dir("sf0.1")).where("held_out").selectExpr("sum(score) AS model", "sum(base_score) AS base").first()
+    assert r["model"] > r["base"]
+
+
+def test_class_pairs_match_brute_force():
+    r = random.Random(3)
+    texts = [np.array([r.randrange(4) for _ in range(n)], np.int64) for n in (0, 1, 5, 60)]
+    expected = np.zeros((2, attention.CLASSES, attention.CLASSES), np.int64)
+    for t in texts:
+        read = [attention.END, *t.tolist(), attention.END]
+        for i, a in enumerate(read):
+            for ahead, b in enumerate(read[i + 1 : i + attention.SPAN]):
+                expected[int(ahead > 0), a, b] += 1
+    assert (attention.count_following(texts) == expected.reshape(2, -1)).all()
+
+
+def test_language_model_of_odd_texts(spark):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = table(spark, ODD_TEXTS)
+    for training in (F.lit(True), F.lit(False)):
+        rows = language_model.score_texts(docs, training, tokenizer, ["doc_id"]).collect()
+        assert sorted(r["doc_id"] for r in rows) == list(range(len(ODD_TEXTS))) and all(np.isfinite(r["score"]) and r["score"] < 0 for r in rows)
+    assert language_model.score_texts(docs.limit(0), F.lit(True), tokenizer, ["doc_id"]).count() == 0

@@ -12,32 +12,43 @@ import numpy as np
 
 CLASSES, WIDTH = 1024, 16
 #: A window holds twice as many tokens as it scores; the first half is context only.
-SCORED = 8
+SCORED = 16
 SPAN = 2 * SCORED
 END = 0
+#: What follows a class counts as if this many more had followed it as they do overall.
+PRIOR = 20
 #: Stands before the first token of a text; nothing attends to it.
 NOTHING = CLASSES
 
 
+def count_following(sequences: list[np.ndarray]) -> np.ndarray:
+    """How often a class stands right after another, and how often further on within a window: two flat tables."""
+    gap = np.full(SPAN, NOTHING)
+    stream = np.concatenate([part for s in sequences for part in ([END], s, [END], gap)]).astype(np.int64)
+    side = CLASSES + 1
+    counts = np.zeros((2, side * side), np.int64)
+    for ahead in range(1, SPAN):
+        counts[int(ahead > 1)] += np.bincount(stream[:-ahead] * side + stream[ahead:], minlength=side * side)
+    return counts.reshape(2, side, side)[:, :CLASSES, :CLASSES].reshape(2, -1)
+
+
 class AttentionModel:
     """``following[0]`` is the distribution right after a class, ``following[1]`` that of the further text."""
 
-    def __init__(self, seed: int = 11):
+    def __init__(self, counts: np.ndarray, seed: int = 11):
+        """``counts`` are those of ``count_following`` over the whole corpus."""
         rng = np.random.default_rng(seed)
         self.query, self.key = (rng.normal(0, 0.1, (CLASSES, WIDTH)).astype(np.float32) for _ in range(2))
         self.distance = np.zeros(SPAN, np.float32)
         self.itself = np.full(CLASSES, 2.0, np.float32)
-        self.following = np.full((2, CLASSES, CLASSES), 1 / CLASSES, np.float32)
+        counts = counts.reshape(2, CLASSES, CLASSES)
+        overall = counts[0].sum(0) + 0.5
+        overall /= overall.sum()
+        self.following = ((counts + PRIOR * overall) / (counts.sum(2, keepdims=True) + PRIOR)).astype(np.float32)
 
     def fit(self, sequences: list[np.ndarray], steps: int = 500, batch: int = 64, rate: float = 0.02, seed: int = 11) -> None:
-        """Count the distributions, then learn by Adam where to attend, on random windows."""
+        """Learn by Adam where to attend, on random windows."""
         stream = np.concatenate([np.append(END, s) for s in sequences] + [np.full(SPAN + 1, END)]).astype(np.int64)
-        counts = np.zeros((2, CLASSES * CLASSES))
-        for ahead in range(1, SPAN):
-            counts[int(ahead > 1)] += np.bincount(stream[:-ahead] * CLASSES + stream[ahead:], minlength=CLASSES * CLASSES)
-        overall = (np.bincount(stream, minlength=CLASSES) + 0.5) / (len(stream) + 0.5 * CLASSES)
-        for table, n in zip(self.following, counts.reshape(2, CLASSES, CLASSES)):
-            table[:] = (n + 20 * overall) / (n.sum(1, keepdims=True) + 20)
         rng = np.random.default_rng(seed)
         weights = [self.query, self.key, self.distance, self.itself]
         moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
