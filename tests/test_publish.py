@@ -23,6 +23,25 @@ def test_one_document_per_id_smallest_type(spark, tmp_root):
     assert sorted((r.service_id, r.exception_type) for r in back) == [(1, 1), (2, 2)]
 
 
+def test_calls_are_collapsed_only_where_ids_can_repeat(spark, tmp_root):
+    schema = "trip_id string, stop_id string, stop_sequence string"
+    plain = clean_table(spark.createDataFrame([("a:b", "c", "1"), ("a", "c", "1"), ("a", "b", "2")], schema), "stop_times")
+    assert collections.ids_are_unique(plain, "stop_times")
+    # Made up: both calls have the id of 'a:b:c:1'.
+    mixed = clean_table(spark.createDataFrame([("a:b", "c", "1"), ("a", "b:c", "1")], schema), "stop_times")
+    assert not collections.ids_are_unique(mixed, "stop_times")
+    assert collections.write_collection(collections.documents(plain, "stop_times"), f"{tmp_root}/plain") == 3
+    assert collections.write_collection(collections.documents(mixed, "stop_times"), f"{tmp_root}/mixed") == 1
+
+
+def test_json_collections_are_stored_compressed(spark, tmp_root):
+    docs = spark.createDataFrame([("a", None), ("b", 2)], "_id string, n int")
+    collections.write_collection(docs, f"{tmp_root}/docs")
+    back = collections.read_collection(spark, f"{tmp_root}/docs", "_id string, n int")
+    assert {tuple(r) for r in back.collect()} == {("a", None), ("b", 2)}
+    assert all(f.endswith(".json.gz") for f in back.inputFiles())
+
+
 def test_schema_change_refused_then_replaced(spark, tmp_root):
     path = f"{tmp_root}/t"
     write_table(spark.createDataFrame([(1,)], "a int"), path)
