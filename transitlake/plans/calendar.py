@@ -1,8 +1,8 @@
 """Service calendars: which services run on which dates, and date timetables.
 
-``service_dates`` expands weekly patterns into dates with ``sequence`` and
-``explode`` (a narrow, per-row step) and applies one-day exceptions with a
-union and an anti join. Date-wide questions never multiply calls by dates
+``service_dates`` brings each service's weekly patterns and one-day exceptions
+together and only then expands them into dates, so no shuffle, sort or hash
+table ever holds a row per service and date. Date-wide questions never multiply calls by dates
 directly: calls are first reduced per service, then joined to the service's
 dates.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.columns import clock_seconds
@@ -37,23 +37,28 @@ def _on_pattern() -> F.Column:
     return F.coalesce(in_range & (_weekday_flag("date") == 1), F.lit(False))
 
 
+def _running_days(pattern: Column) -> Column:
+    """The dates on which one weekly pattern runs."""
+    days = F.filter(F.sequence(pattern["first"], pattern["last"]), lambda d: F.element_at(pattern["flags"], F.dayofweek(d)) == 1)
+    return F.coalesce(days, F.array().cast("array<date>"))
+
+
 def service_dates(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
     """Every (service_id, date) on which a service runs.
 
     A calendar row runs on each date of its range whose weekday flag is 1;
     an exception of type 1 adds a date, type 2 removes it, and removal wins.
     """
-    pattern = (
-        calendar.select(
-            "service_id", *WEEKDAY_FLAGS,
-            F.explode(F.sequence("start_date", "end_date")).alias("date"),
-        )
-        .filter(_weekday_flag("date") == 1)
-        .select("service_id", "date")
-    )
-    added = calendar_dates.filter(F.col("exception_type") == 1).select("service_id", "date")
-    removed = calendar_dates.filter(F.col("exception_type") == 2).select("service_id", "date")
-    return pattern.unionByName(added).distinct().join(removed, ["service_id", "date"], "left_anti")
+    flags = F.array(*[F.col(c) for c in WEEKDAY_FLAGS])
+    patterns = calendar.select(
+        "service_id", F.struct(F.col("start_date").alias("first"), F.col("end_date").alias("last"), flags.alias("flags")).alias("pattern"))
+    exceptions = calendar_dates.select(
+        "service_id", F.when(F.col("exception_type") == 1, F.col("date")).alias("added"),
+        F.when(F.col("exception_type") == 2, F.col("date")).alias("removed"))
+    services = patterns.unionByName(exceptions, allowMissingColumns=True).groupBy("service_id").agg(
+        F.collect_set("pattern").alias("patterns"), F.collect_set("added").alias("added"), F.collect_set("removed").alias("removed"))
+    weekly = F.flatten(F.transform("patterns", _running_days))
+    return services.select("service_id", F.explode(F.array_except(F.array_union(weekly, "added"), "removed")).alias("date"))
 
 
 def services_on(calendar: DataFrame, calendar_dates: DataFrame, date) -> DataFrame:
