@@ -89,7 +89,7 @@ def service_calendar_anomalies(calendar: DataFrame, calendar_dates: DataFrame) -
 
 def trips_without_service_days(trips: DataFrame, dates: DataFrame) -> DataFrame:
     """Cleaned trips whose service never runs on any date."""
-    return trips.join(dates.select("service_id"), "service_id", "left_anti").select(
+    return trips.join(dates.select("service_id").distinct(), "service_id", "left_anti").select(
         "trip_id", "route_id", "service_id"
     )
 
