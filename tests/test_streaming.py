@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tests.support import data_dir, normalised
 from transitlake.plans.calls import timed_calls
 from transitlake.plans.feed import Feed
+from transitlake.sources.keyed_table import KeyedTable
+from transitlake.sources.tables import path_exists
 from transitlake.streaming import archives as stream_archives
 from transitlake.streaming import calls as stream_calls
 from transitlake import jobs
@@ -67,3 +69,19 @@ def test_archive_stream_matches_batch_ingest(spark, tmp_root):
     got = stream_archives.archive_ingest_report(spark, root)
     want = jobs.ingest_feed_raw(spark, data_dir("sf0.1"))
     assert normalised(map(tuple, got.collect())) == normalised(map(tuple, want.collect()))
+
+
+def test_first_calls_are_stored_once(spark, tmp_root):
+    rows = [(f"T{i}", "08:00:00", "08:00:00", "S1", "1") for i in range(300)]
+    raw = spark.createDataFrame(rows, "trip_id string, arrival_time string, departure_time string, stop_id string, stop_sequence string")
+    raw.coalesce(1).write.parquet(f"{tmp_root}/in")
+    stream_calls.run_clean_calls(_source(spark, f"{tmp_root}/in", raw.schema), f"{tmp_root}/out", f"{tmp_root}/ckpt")
+    assert stream_calls.current_clean_calls(spark, f"{tmp_root}/out").count() == 300
+    # The stored table is all the state there is: no copy of its rows among the changes or in the checkpoint.
+    assert not path_exists(spark, f"{tmp_root}/out/calls/changes") and not path_exists(spark, f"{tmp_root}/ckpt/state")
+
+
+def test_a_task_stores_its_part_of_every_bucket(spark, tmp_root):
+    table = KeyedTable(spark, f"{tmp_root}/t", "k int", ["k"], buckets=2)
+    table.load(spark.range(0, 1000, 1, 8).select(F.col("id").cast("int").alias("k")))
+    assert len(table.read().inputFiles()) == 16 and table.read().count() == 1000
