@@ -71,3 +71,9 @@ def test_changes_from_xml_files(spark, tmp_root):
         assert r.issued_at.astimezone(dt.timezone.utc) == dt.datetime(2027, 3, 1, 8, 0, 0, 1, dt.timezone.utc)
         bad = spark.read.parquet(f"{tmp_root}/lake/malformed_files").select(F.element_at(F.split("file", "/"), -1)).collect()
         assert sorted(b[0] for b in bad) == ["bare.xml", "cut.xml"]
+
+
+def test_missed_connections_clean_the_calls_once(spark):
+    folder = data_dir("sf0.001")
+    files = jobs.missed_connections_on_date(spark, folder).inputFiles()
+    assert files and not [f for f in files if "/stop_times.parquet" in f]
