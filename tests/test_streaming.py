@@ -79,6 +79,8 @@ def test_first_calls_are_stored_once(spark, tmp_root):
     assert stream_calls.current_clean_calls(spark, f"{tmp_root}/out").count() == 300
     # The stored table is all the state there is: no copy of its rows among the changes or in the checkpoint.
     assert not path_exists(spark, f"{tmp_root}/out/calls/changes") and not path_exists(spark, f"{tmp_root}/ckpt/state")
+    assert [tuple(r) for r in stream_calls.current_hourly_counts(spark, f"{tmp_root}/out").collect()] == [("S1", 8, 300)]
+    assert not path_exists(spark, f"{tmp_root}/out/hours/changes")
 
 
 def test_a_task_stores_its_part_of_every_bucket(spark, tmp_root):
