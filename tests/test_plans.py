@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import data_dir
+from transitlake.plans.calls import approx_distinct_trips_per_stop
 from transitlake.plans.cleaning import clean_table
 from transitlake.plans.specs import SPECS
 
@@ -33,3 +34,10 @@ def test_repeated_calls_are_cut_before_the_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan.split("Exchange hashpartitioning")[1]
+
+
+def test_trip_estimates_keep_a_growing_sketch_per_stop(spark):
+    """A counter of full size from the start takes 13 kB for each of very many stops."""
+    clean = spark.createDataFrame([("T1", "S1"), ("T2", "S1"), ("T1", "S2")], "trip_id string, stop_id string")
+    estimates = approx_distinct_trips_per_stop(clean)
+    assert "hll_sketch_agg" in _plan(estimates) and {tuple(r) for r in estimates.collect()} == {("S1", 2.0), ("S2", 1.0)}
