@@ -130,6 +130,28 @@ def test_all_similar_texts_of_a_bucket_are_linked(spark, monkeypatch):
     assert classes == {i: i // 2 * 2 for i in range(10)}
 
 
+def test_all_similar_texts_of_a_large_bucket_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "sketch", lambda text, *sizes: [7])
+    texts = [" ".join(edited(words(i // 2, 200), 90, 20 + i)) for i in range(60)]
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.group_near_duplicates(table(spark, texts)).collect()}
+    assert classes == {i: i // 2 * 2 for i in range(60)}
+
+
+def test_matching_pairs_include_every_similar_pair(spark):
+    vocabulary = words(12, 400)
+    texts = []
+    for i in range(60):  # Texts on both sides of the limit, with runs that repeat within a text.
+        r = random.Random(i)
+        changed = set(r.sample(range(120), r.randint(0, 8)))
+        texts.append(" ".join(r.choice(vocabulary) if k in changed else w for k, w in enumerate(vocabulary[:60] * 2)))
+    rows = [(bytes([i]), bytes([i]), t) for i, t in enumerate(texts)]
+    pairs = near_duplicates._matching_pairs(spark.createDataFrame(rows, "node binary, root binary, text string"))
+    found = {(r["a"][0], r["b"][0]) for r in pairs.collect()}
+    every = list(itertools.combinations(range(len(texts)), 2))
+    similar = {(i, j) for i, j in every if near_duplicates.similarity(texts[i], texts[j]) >= near_duplicates.SIMILAR}
+    assert similar and similar <= found and len(found) < len(every)
+
+
 def test_alignment_depends_on_order():
     w = words(5, 200)
     assert near_duplicates.similarity(" ".join(w), " ".join(w)) == 1
