@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from transitlake.llm import attention, bpe, decontamination, language, language_model, licenses, near_duplicates, passages, quality, queries, samples, toxicity, warc
 from transitlake.llm.components import connected_components
 
@@ -137,6 +138,13 @@ def test_all_similar_texts_of_a_large_bucket_are_linked(spark, monkeypatch):
     assert classes == {i: i // 2 * 2 for i in range(60)}
 
 
+def test_one_text_of_each_class_stays_however_large_the_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "sketch", lambda text, *sizes: [7])
+    texts = [" ".join(edited(words(i // 3, 200), 90, 20 + i)) for i in range(60)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, table(spark, texts), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 60, 3))
+
+
 def test_matching_pairs_include_every_similar_pair(spark):
     vocabulary = words(12, 400)
     texts = []
