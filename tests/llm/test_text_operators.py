@@ -346,6 +346,18 @@ def test_class_pairs_match_brute_force():
     assert (attention.count_following(texts) == expected.reshape(2, -1)).all()
 
 
+def test_attention_is_learned_from_every_subword(spark):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = table(spark, ODD_TEXTS + ["to be or not to be " * 1000])  # Long texts count too.
+    subwords = language_model.count_subwords(language_model.count_words(docs), tokenizer)
+    model = attention.AttentionModel(language_model.count_class_pairs(docs, subwords, tokenizer))
+    before = model.query.copy()
+    reader = language_model.Subwords(subwords, tokenizer)
+    expected = sum(len(reader.read(language_model.words_of(r["text"]))[0]) + 1 for r in docs.collect())
+    assert language_model.fit_attention(docs, model, subwords, tokenizer) == expected
+    assert np.isfinite(model.query).all() and (model.query != before).any()
+
+
 def test_language_model_of_odd_texts(spark):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = table(spark, ODD_TEXTS)
