@@ -12,7 +12,7 @@ from tests.support import data_dir
 from transitlake import jobs
 from transitlake.plans.specs import FEED_TABLES
 from transitlake.sources.archives import duplicate_archive_deliveries, land_feed_archives
-from transitlake.sources.feed_csv import ingest_folder, ingest_landed, read_feed_csv
+from transitlake.sources.feed_csv import _infer_types, ingest_folder, ingest_landed, read_feed_csv
 
 ARCHIVES = "archive_id bigint, path string, received_at timestamp, content binary"
 
@@ -129,3 +129,17 @@ def test_refresh_counts_are_consistent(spark, scale):
         assert ingest[(r.archive_id, r.table_name)].status == "ok"
         assert r.raw_rows == ingest[(r.archive_id, r.table_name)].rows
         assert 0 <= r.documents <= r.clean_rows <= r.raw_rows
+
+
+def test_types_inferred_from_records_equal_those_inferred_from_files(spark, tmp_path):
+    files = {
+        "a.txt": 'whole,decimal,spaced,text,day,empty,broken\n1,2,3,4,2027-01-02,,"x\ny"\n2,2.5, 3,"a ""b"", c",2027-01-03,"",5\n',
+        "b.txt": "whole,decimal,spaced,text,day,empty,broken\n30000000000,7,8,9,2027-01-04,,6\n",
+        "c.txt": "whole,decimal,spaced,text,day,empty,broken\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    for names in (["a.txt", "b.txt", "c.txt"], ["b.txt"], ["c.txt"]):
+        paths = [str(tmp_path / n) for n in names]
+        expected = [f.dataType for f in read_feed_csv(spark, paths, infer=True).schema.fields]
+        assert _infer_types(spark, paths, 7) == expected
