@@ -12,6 +12,7 @@ from transitlake.operators.core import row_hash
 from transitlake.plans.cleaning import clean_table
 from transitlake.plans.refresh import refresh_archives, refresh_folder, zones
 from transitlake.plans.specs import FEED_TABLES
+from transitlake.session import LISTING_TASKS, lists_many_folders
 from transitlake.sources.collections import documents
 
 FILES = {
@@ -73,3 +74,10 @@ def test_ids_without_their_key_column_use_all_columns(spark):
         [("stops", "stop_name", "fr", "Un"), ("stops", "stop_name", "fr", "Deux")], "table_name string, field_name string, language string, translation string")
     docs = documents(clean_table(raw, "translations"), "translations")
     assert {r["_id"] for r in docs.collect()} == {r[0] for r in raw.select(row_hash(raw)).collect()} and docs.count() == 2
+
+
+def test_many_folders_are_listed_by_few_tasks(spark):
+    before = spark.conf.get(LISTING_TASKS)
+    allowed = lists_many_folders(lambda session: int(session.conf.get(LISTING_TASKS)))(spark)
+    assert allowed <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(LISTING_TASKS) == before
