@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from transitlake.plans.refresh import clean_archives
 from transitlake.plans.specs import FEED_TABLES, SPECS
+from transitlake.session import lists_many_folders
 from transitlake.sources.archives import duplicate_archive_deliveries, land_feed_archives
 from transitlake.sources.feed_csv import ingest_landed
-from transitlake.sources.tables import has_archive_rows, write_table
+from transitlake.sources.tables import has_archives, write_table
 
 #: Columns that hold an agency, route, trip, service, stop, zone, block or shape id.
 ID_COLUMNS = {
@@ -44,6 +45,7 @@ def with_archive_ids(clean: DataFrame, table: str) -> DataFrame:
     return clean.select(*columns)
 
 
+@lists_many_folders
 def merge_archives(spark: SparkSession, archives: DataFrame, root: str) -> dict[str, DataFrame]:
     """Land, ingest and clean complete archives, and write their merged tables under ``<root>/merged``.
 
@@ -56,7 +58,7 @@ def merge_archives(spark: SparkSession, archives: DataFrame, root: str) -> dict[
     clean_archives(spark, f"{root}/raw", f"{root}/clean", spark.read.schema("archive_id bigint").parquet(f"{root}/first_deliveries"))
 
     def merge(table: str) -> DataFrame:
-        if has_archive_rows(spark, f"{root}/clean/{table}"):
+        if has_archives(spark, f"{root}/clean/{table}"):
             clean = spark.read.parquet(f"{root}/clean/{table}")
         else:
             clean = spark.createDataFrame([], "archive_id bigint, " + ", ".join(f"{c} {t}" for c, t in SPECS[table].columns))
