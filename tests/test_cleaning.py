@@ -106,3 +106,11 @@ def test_dedup_independent_of_order_and_partitions(spark, rows, parts, rnd):
 
 def test_specs_cover_eleven_tables():
     assert len(SPECS) == 11
+
+
+def test_cleaned_calls_are_grouped_by_trip_without_another_shuffle(spark):
+    call = ("T", "8:00:00", "8:00:00", "S", "1", None, 0, 0, None)
+    clean = clean_table(spark.createDataFrame([call, call, call[:4] + ("2",) + call[5:]], CALL_COLS), "stop_times")
+    counts = clean.groupBy("trip_id").count()
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [tuple(r) for r in counts.collect()] == [("T", 2)]
