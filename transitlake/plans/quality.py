@@ -32,9 +32,10 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def document_ids(feed: Feed, tables=FEED_TABLES) -> DataFrame:
     """Per table and document id: the number of cleaned rows with that id."""
+    # Ids are counted as bytes, half as long as their text.
     return _union([
-        add_id(feed[t], SPECS[t].id_key).groupBy("_id").agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(t).alias("table_name"), "_id", "rows")
+        add_id(feed[t], SPECS[t].id_key).groupBy(F.unhex("_id").alias("hash")).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(t).alias("table_name"), F.lower(F.hex("hash")).alias("_id"), "rows")
         for t in tables
     ])
 
