@@ -21,11 +21,17 @@ def trip_documents(trips: DataFrame, routes: DataFrame, stop_times: DataFrame, s
     Calls at unknown stops are left out; a trip without calls has an empty list.
     A list holds the calls of one trip, so its size is bounded by the trip's.
     """
-    call = F.struct("stop_sequence", "arrival_time", "departure_time", "stop_id", "stop_name")
-    calls = (
-        stop_times.join(stops.select("stop_id", "stop_name"), "stop_id")
-        .groupBy("trip_id").agg(F.sort_array(F.collect_list(call)).alias("calls"))
+    calls = stop_times.groupBy("trip_id").agg(
+        F.sort_array(F.collect_list(F.struct("stop_sequence", "arrival_time", "departure_time", "stop_id"))).alias("calls"))
+    # Names travel to their trips on their own, so that whole calls needn't be dealt out by stop and back.
+    names = (
+        stop_times.select("trip_id", "stop_id").distinct().join(stops.select("stop_id", "stop_name"), "stop_id")
+        .groupBy("trip_id").agg(F.map_from_entries(F.collect_list(F.struct("stop_id", "stop_name"))).alias("names"))
     )
+    known = F.filter("calls", lambda c: F.map_contains_key("names", c["stop_id"]))
+    calls = calls.join(names, "trip_id").select("trip_id", F.transform(known, lambda c: F.struct(
+        *[c[x].alias(x) for x in ("stop_sequence", "arrival_time", "departure_time", "stop_id")],
+        F.element_at("names", c["stop_id"]).alias("stop_name"))).alias("calls"))
     named = trips.join(routes.select("route_id", "route_short_name"), "route_id", "left").join(calls, "trip_id", "left")
     return add_id(named, SPECS["trips"].id_key).select(
         "_id", "trip_id", "route_id", "service_id", "trip_headsign", "route_short_name",
