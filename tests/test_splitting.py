@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import data_dir
@@ -40,6 +42,7 @@ def test_what_an_operator_gets(spark, tmp_root):
     expected = {"agency": (1, 1), "routes": (1, 1), "trips": (1, 1), "stop_times": (1, 2), "stop_time_overrides": (1, 1), "calendar": (2, 1),
                 "calendar_dates": (1, 0), "stops": (6, 3), "transfers": (2, 2), "translations": (4, 3), "feed_info": (1, 1)}
     assert got == {(a, t): n[i] for t, n in expected.items() for i, a in enumerate(("A", "B/1"))}
+    assert list(Path(tmp_root).glob("feeds/A/routes.txt/*.csv.gz"))
 
 
 def test_no_operators_no_feeds(spark, tmp_root):

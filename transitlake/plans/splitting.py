@@ -20,7 +20,7 @@ from transitlake.sources.tables import move_into, partition_folders, write_table
 #: The column that names the operator whose feed a row is in.
 OPERATOR = "operator_id"
 FEED_CSV = {"header": True, "escape": '"', "nullValue": "", "emptyValue": "", "dateFormat": "yyyyMMdd",
-            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "compression": "gzip"}
 
 
 def _with_parents(named: DataFrame, stops: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def split_tables(feed: Feed, root: str) -> dict[str, DataFrame]:
 
 
 def split_feed(spark: SparkSession, feed: Feed, root: str) -> DataFrame:
-    """Write every operator's feed to ``<root>/feeds/<operator>/<table>.txt``, each a folder of CSV part files.
+    """Write every operator's feed to ``<root>/feeds/<operator>/<table>.txt``, each a folder of compressed CSV part files.
 
     Returns ``(agency_id, table_name, rows)``, also for tables without rows,
     whose files hold only the header. Characters that a folder's name can't hold
